@@ -36,10 +36,10 @@ def bill_days(bills: DataFrame) -> DataFrame:
 def dated_lines(lines: DataFrame, bills: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct bill lines that belong to a dated bill, with the bill's ``sale_date``.
 
-    Lines are shuffled once, by ``sale_id``: the copy removal and the join with the bill
-    dates both reuse that partitioning.
+    Copies are collapsed before the join (map-side first), so a replayed batch never lands
+    whole in the task of one bill; a bill that is hot in its own right is split by adaptive
+    skew-join handling.
     """
     keep = ["sale_detail_id", "sale_id"] + [c for c in cols if c not in ("sale_detail_id", "sale_id")]
-    by_bill = (lines.select(*keep).where(F.col("sale_id").isNotNull())
-               .repartition("sale_id").distinct())
-    return by_bill.join(bill_days(bills), "sale_id")
+    distinct = lines.select(*keep).where(F.col("sale_id").isNotNull()).distinct()
+    return distinct.join(bill_days(bills), "sale_id")

@@ -43,12 +43,12 @@ def top_monthly_sales(bills: DataFrame) -> DataFrame:
 def employee_line_revenue(bills: DataFrame, lines: DataFrame, staff: DataFrame) -> DataFrame:
     """Line revenue per employee id, counting lines of known bills and known staff once each.
 
-    Lines are shuffled once by bill id (copy removal and the bill semi-join share that
-    partitioning); the sum is then pre-aggregated per employee before any name lookup.
+    Copies collapse map-side before the shuffle; the sum is pre-aggregated per employee before
+    any name lookup, so the name grouping works on one row per employee.
     """
     counted = (lines.select("sale_detail_id", "sale_id", "employee_id", "quantity", "unit_price")
                .where(F.col("sale_id").isNotNull() & F.col("employee_id").isNotNull())
-               .repartition("sale_id").distinct()
+               .distinct()
                .join(bills.select("sale_id"), "sale_id", "left_semi")
                .join(staff.select("employee_id"), "employee_id", "left_semi"))
     return counted.groupBy("employee_id").agg(F.sum(line_value()).alias("revenue"))
