@@ -60,7 +60,11 @@ def sales_by_employee(bills: DataFrame, lines: DataFrame, staff: DataFrame) -> D
     Names are compared ignoring case and accents, with white space significant. The label is
     the smallest stored name of the group in code-point order.
     """
-    per_employee = employee_line_revenue(bills, lines, staff)
+    return revenue_by_name(employee_line_revenue(bills, lines, staff), staff)
+
+
+def revenue_by_name(per_employee: DataFrame, staff: DataFrame) -> DataFrame:
+    """Merge per-employee revenue into name groups (case- and accent-insensitive), largest first."""
     named = per_employee.join(staff.select("employee_id", "name"), "employee_id")
     return (named.groupBy(name_group("name").alias("name_key"))
             .agg(F.min("name").alias("employee_name"), wide(F.sum("revenue")).alias("total_sales"))
