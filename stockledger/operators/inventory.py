@@ -329,3 +329,23 @@ SELECT rev.month, CAST(rev.revenue AS DECIMAL(38,2)) AS revenue, CAST(COALESCE(c
        CASE WHEN rev.revenue <> 0 THEN CAST(COALESCE(cost.cost, 0) AS DOUBLE) / CAST(rev.revenue AS DOUBLE) END AS pour_cost
 FROM rev LEFT JOIN cost ON rev.month = cost.month
 """
+
+DAILY_LEDGER_WITH_RESTOCK_SQL = f"""
+WITH RECURSIVE {_DELTAS},
+days AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY)),
+dd AS (SELECT p.product_id, days.d, x.delta, x.product_id IS NOT NULL AS has
+       FROM products p CROSS JOIN days LEFT JOIN deltas x ON x.product_id = p.product_id AND x.day = days.d),
+rec AS (
+  SELECT product_id, DATE '2021-12-31' AS d, CAST(quantity AS DECIMAL(38,2)) AS q, 0 AS n FROM products
+  UNION ALL
+  SELECT r.product_id, dd.d,
+         CASE WHEN (CASE WHEN dd.has THEN r.q + dd.delta ELSE r.q END) < 36
+              THEN (CASE WHEN dd.has THEN r.q + dd.delta ELSE r.q END) + 72
+              ELSE (CASE WHEN dd.has THEN r.q + dd.delta ELSE r.q END) END,
+         r.n + CASE WHEN (CASE WHEN dd.has THEN r.q + dd.delta ELSE r.q END) < 36 THEN 1 ELSE 0 END
+  FROM rec r JOIN dd ON dd.product_id = r.product_id AND dd.d = r.d + INTERVAL 1 DAY
+  WHERE r.d < DATE '2024-12-31'
+)
+SELECT product_id, CAST(n AS INTEGER) AS restocks, CAST(q AS DECIMAL(10,2)) AS final_quantity
+FROM rec WHERE d = DATE '2024-12-31'
+"""

@@ -141,7 +141,7 @@ SELECT s.sale_detail_id, r.drink_ingredient, r.ingredient_id AS product_id,
 FROM sold s JOIN recipes r ON s.drink_id = r.drink_id
 """
 
-_USAGE_BY_PRODUCT = """
+USAGE_AND_ADJUSTMENT_CTES = """
 usage AS (
   SELECT r.ingredient_id AS product_id,
          CASE WHEN COUNT(*) = COUNT(round(CAST(r.quantity AS BIGINT) * s.quantity / 22.0, 2))
@@ -156,7 +156,7 @@ usage AS (
   WHERE product_id IS NOT NULL GROUP BY product_id
 )"""
 
-CLOSE_STOCK_SQL = "WITH" + _USAGE_BY_PRODUCT + """
+CLOSE_STOCK_SQL = "WITH" + USAGE_AND_ADJUSTMENT_CTES + """
 SELECT p.product_id, p.name,
        CAST(p.quantity - CASE WHEN u.product_id IS NULL THEN 0 ELSE u.used END
                        + CASE WHEN a.product_id IS NULL THEN 0 ELSE a.adjusted END AS DECIMAL(10,2)) AS quantity
@@ -164,7 +164,7 @@ FROM products p LEFT JOIN usage u ON p.product_id = u.product_id
 LEFT JOIN adj a ON p.product_id = a.product_id
 """
 
-CLOSE_STOCK_AS_WRITTEN_SQL = "WITH" + _USAGE_BY_PRODUCT + """,
+CLOSE_STOCK_AS_WRITTEN_SQL = "WITH" + USAGE_AND_ADJUSTMENT_CTES + """,
 total AS (
   SELECT CASE WHEN COUNT(*) = COUNT(used) THEN COALESCE(SUM(used), 0) END AS u FROM usage
 )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators import ledger, restock as ops
+from stockledger.operators.ledger import USAGE_AND_ADJUSTMENT_CTES
 from stockledger.plans.base import output_dir, save, table, tables
-from stockledger.sources.schemas import SCHEMAS
+from stockledger.sources.schemas import REORDER_LEVEL, SCHEMAS
 
 RESTOCK_DATE = dt.date(2025, 1, 1)
 
@@ -100,6 +101,23 @@ def nightly_close(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return (closed.select("product_id", F.col("quantity").alias("closing_quantity"))
             .join(plan.select("product_id", "order_id", "supplier_id", "new_quantity"), "product_id", "left")
             .select("product_id", "closing_quantity",
-                    F.coalesce(F.col("closing_quantity") < F.lit(36), F.lit(False)).alias("restocked"),
+                    F.coalesce(F.col("closing_quantity") < F.lit(REORDER_LEVEL), F.lit(False)).alias("restocked"),
                     "order_id", "supplier_id",
                     F.coalesce("new_quantity", "closing_quantity").alias("final_quantity")))
+
+
+NIGHTLY_CLOSE_SQL = "WITH" + USAGE_AND_ADJUSTMENT_CTES + """,
+closing AS (
+  SELECT p.product_id,
+         CAST(p.quantity - CASE WHEN u.product_id IS NULL THEN 0 ELSE u.used END
+                         + CASE WHEN a.product_id IS NULL THEN 0 ELSE a.adjusted END AS DECIMAL(10,2)) AS q
+  FROM products p LEFT JOIN usage u ON p.product_id = u.product_id LEFT JOIN adj a ON p.product_id = a.product_id
+), c AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS rnk FROM closing WHERE q < 36),
+v AS (SELECT product_id, MIN(supplier_id) AS supplier_id FROM supplier_products
+      WHERE supplier_id IS NOT NULL AND product_id IS NOT NULL GROUP BY product_id)
+SELECT cl.product_id, cl.q AS closing_quantity, COALESCE(cl.q < 36, FALSE) AS restocked,
+       (SELECT COALESCE(MAX(order_id), 0) FROM purchase_orders) + c.rnk AS order_id,
+       CASE WHEN c.product_id IS NOT NULL THEN v.supplier_id END AS supplier_id,
+       CASE WHEN c.product_id IS NOT NULL THEN CAST(cl.q + 72 AS DECIMAL(10,2)) ELSE cl.q END AS final_quantity
+FROM closing cl LEFT JOIN c ON cl.product_id = c.product_id LEFT JOIN v ON c.product_id = v.product_id
+"""
