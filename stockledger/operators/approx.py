@@ -122,7 +122,7 @@ def shrinkage_anomalies(adjustments: DataFrame, products: DataFrame, lines: Data
     or void share), peer_z, self_z, flagged.
     """
     loss_reasons = ("theft", "spilled")
-    losses = (distinct_adjustments(adjustments)
+    losses = (distinct_adjustments(adjustments, ["product_id", "reason", "adjustment_date", "quantity_change"])
               .where(F.lower("reason").isin(*loss_reasons) & (F.col("quantity_change") < 0)
                      & F.col("product_id").isNotNull() & F.col("adjustment_date").isNotNull())
               .groupBy("product_id", month_of("adjustment_date").alias("month"))

@@ -16,10 +16,11 @@ from stockledger.sources.schemas import ENUMS, MONEY, REORDER_LEVEL, REORDER_QUA
 _DELTA = T.DecimalType(38, 2)
 
 
-def distinct_adjustments(adjustments: DataFrame) -> DataFrame:
-    """Adjustments once per ``adjustment_id`` (repeats are copies)."""
-    return adjustments.select("adjustment_id", "product_id", "adjustment_date", "quantity_change",
-                              "reason", "recorded_at").distinct()
+def distinct_adjustments(adjustments: DataFrame, cols: list[str]) -> DataFrame:
+    """Adjustments once per ``adjustment_id`` (repeats are copies), projected to ``cols`` first
+    so the scan reads and the shuffle moves only those columns."""
+    keep = ["adjustment_id"] + [c for c in cols if c != "adjustment_id"]
+    return adjustments.select(*keep).distinct()
 
 
 def dated_usage(lines: DataFrame, bills: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def reason_label(c="reason") -> F.Column:
 def shrinkage_by_reason(adjustments: DataFrame) -> DataFrame:
     """Count, net change and losses of stock adjustments per reason and month."""
     change = F.col("quantity_change")
-    return (distinct_adjustments(adjustments)
+    return (distinct_adjustments(adjustments, ["reason", "adjustment_date", "quantity_change"])
             .groupBy(reason_label().alias("reason"), month_of("adjustment_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("adjustments"),
                  F.sum(change).cast("long").alias("net_change"),
@@ -111,7 +112,8 @@ def shrinkage_by_reason(adjustments: DataFrame) -> DataFrame:
 
 def shrinkage_value_by_type(adjustments: DataFrame, products: DataFrame) -> DataFrame:
     """List-price value and bottles of stock adjustments per product type and year."""
-    joined = (distinct_adjustments(adjustments).where(F.col("product_id").isNotNull())
+    joined = (distinct_adjustments(adjustments, ["product_id", "adjustment_date", "quantity_change"])
+              .where(F.col("product_id").isNotNull())
               .join(products.select("product_id", "type", "unit_price"), "product_id"))
     value = F.col("quantity_change").cast(T.DecimalType(10, 0)) * F.col("unit_price")
     return (joined.groupBy(F.lower("type").alias("type"), F.year("adjustment_date").alias("year"))
@@ -127,7 +129,8 @@ def utc_date(ts) -> F.Column:
 def late_adjustments(adjustments: DataFrame, days: int = 7) -> DataFrame:
     """Adjustments recorded more than ``days`` after the day they happened."""
     lag = F.datediff(utc_date("recorded_at"), F.col("adjustment_date"))
-    return (distinct_adjustments(adjustments).where(F.col("adjustment_date").isNotNull())
+    return (distinct_adjustments(adjustments, ["product_id", "adjustment_date", "recorded_at"])
+            .where(F.col("adjustment_date").isNotNull())
             .select("adjustment_id", "product_id", "adjustment_date", "recorded_at", lag.alias("lag_days"))
             .where(F.col("lag_days") > days))
 

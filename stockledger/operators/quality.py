@@ -25,9 +25,15 @@ def _violation(df: DataFrame, table: str, column: str, rule, value) -> DataFrame
                      F.col("row_count").cast("long").alias("row_count"))
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+VIOLATION_SCHEMA = ("table_name string, column_name string, rule string, bad_value string, "
+                    "row_count bigint")
+
+
+def _union(parts: list[DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
     if not parts:
-        raise ValueError("no tables to check")
+        if not tables:
+            raise ValueError("no tables to check")
+        return next(iter(tables.values())).sparkSession.createDataFrame([], VIOLATION_SCHEMA)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -41,7 +47,7 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         bad = counts.where(F.col(key).isNull() | (F.col("row_count") > 1))
         rule = F.when(F.col(key).isNull(), "null_key").otherwise("duplicate_key")
         parts.append(_violation(bad, table, key, rule, F.col(key)))
-    return _union(parts)
+    return _union(parts, tables)
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,7 +61,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         parent_keys = tables[parent].select(F.col(key).alias(column))
         orphans = counts.join(parent_keys, column, "left_anti")
         parts.append(_violation(orphans, child, column, "orphan", F.col(column)))
-    return _union(parts)
+    return _union(parts, tables)
 
 
 def check_enums(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,7 +74,7 @@ def check_enums(tables: Mapping[str, DataFrame]) -> DataFrame:
         bad = (tables[table].where(c.isNotNull() & ~F.lower(c).isin(*domain))
                .groupBy(column).agg(F.count(F.lit(1)).alias("row_count")))
         parts.append(_violation(bad, table, column, "enum", c))
-    return _union(parts)
+    return _union(parts, tables)
 
 
 def check_column_limits(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,7 +87,7 @@ def check_column_limits(tables: Mapping[str, DataFrame]) -> DataFrame:
         bad = (tables[table].where(F.char_length(c) > limit)
                .groupBy(column).agg(F.count(F.lit(1)).alias("row_count")))
         parts.append(_violation(bad, table, column, "too_long", c))
-    return _union(parts)
+    return _union(parts, tables)
 
 
 def all_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
