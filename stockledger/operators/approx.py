@@ -13,11 +13,27 @@ from stockledger.operators.inventory import dated_usage, distinct_adjustments
 from stockledger.sources.schemas import ENUMS
 
 
-def approx_distinct_patrons_monthly(patron_orders: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct customers per month (HyperLogLog++), with the exact order count."""
+def approx_distinct_patrons_monthly(patron_orders: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct customers per month, with the exact order count.
+
+    Uses a DataSketches HyperLogLog sketch with 2**lg_k buckets (relative standard error about
+    1.04 / sqrt(2**lg_k), 0.4% at the default; small months are counted exactly). Partial
+    sketches are built map-side, so the shuffle moves one sketch per month per task. The
+    sketches are mergeable: :func:`monthly_patron_sketches` keeps them for later roll-ups.
+    """
+    return (monthly_patron_sketches(patron_orders, lg_k)
+            .select("month", F.hll_sketch_estimate("sketch").alias("customers"), "orders"))
+
+
+def monthly_patron_sketches(patron_orders: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per month: a HyperLogLog sketch of customer ids (binary) and the exact order count.
+
+    Union the sketches of several months with ``hll_union_agg`` to count distinct customers
+    over a quarter or a year without rereading the orders.
+    """
     rows = patron_orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     return (rows.groupBy(month_of("order_date").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"),
+            .agg(F.hll_sketch_agg("customer_id", lg_k).alias("sketch"),
                  F.count(F.lit(1)).alias("orders")))
 
 

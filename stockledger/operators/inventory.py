@@ -198,30 +198,48 @@ def daily_ledger_with_restock(products: DataFrame, recipes: DataFrame, lines: Da
                               quantity: int = REORDER_QUANTITY) -> DataFrame:
     """Replay every day from ``start`` to ``end``: post the day's deltas, then restock below ``level``.
 
-    Each product's replay is independent, so it runs as one fold over the calendar per product
-    (a JVM higher-order function), with the product's dated deltas gathered into a map bounded by
-    the number of days. A NULL balance stays NULL and is never restocked.
+    Each product's replay is independent, so it runs as one fold per product (a JVM
+    higher-order function) over its days with movement, sorted, in whole cents. The days in
+    between only restock, so each gap is settled in closed form: a balance ``q`` below the
+    level gains ``quantity`` on each of the next ``min(gap, ceil((level - q) / quantity))``
+    days. The per-product list is bounded by the number of days. A NULL balance stays NULL and
+    is never restocked.
     """
+    lo, up = level * 100, quantity * 100
+    first, last = F.unix_date(F.lit(start)), F.unix_date(F.lit(end))
     deltas = (daily_deltas(recipes, lines, bills, adjustments)
               .where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
               .groupBy("product_id")
-              .agg(F.map_from_entries(F.collect_list(F.struct(F.unix_date("day"), "delta"))).alias("m")))
-    days = F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    init = F.struct(F.col("quantity").cast(_DELTA).alias("q"), F.lit(0).alias("n"))
-
-    def step(acc, day):
-        key = F.unix_date(day)
-        has = F.coalesce(F.map_contains_key("m", key), F.lit(False))
-        posted = F.when(has, acc["q"] + F.element_at("m", key)).otherwise(acc["q"])
-        low = F.coalesce(posted < F.lit(level), F.lit(False))
-        return F.struct(F.when(low, posted + F.lit(quantity)).otherwise(posted).cast(_DELTA).alias("q"),
-                        (acc["n"] + low.cast("int")).alias("n"))
-
+              .agg(F.array_sort(F.collect_list(F.struct(F.unix_date("day").alias("d"),
+                                                        (F.col("delta") * 100).cast("long").alias("c"))))
+                   .alias("moves")))
+
+    def settle_gap(q, n, gap):
+        # Restocks on ``gap`` consecutive days without movement, starting from balance q.
+        # A NULL or sufficient balance needs none (``least`` would skip a NULL need).
+        need = F.when(q < F.lit(lo), F.ceil((F.lit(lo) - q) / F.lit(up))).otherwise(F.lit(0).cast("long"))
+        r = F.least(gap.cast("long"), need)
+        return q + r * F.lit(up), n + r
+
+    def step(acc, move):
+        q, n = settle_gap(acc["q"], acc["n"], move["d"] - acc["prev"] - 1)
+        posted = q + move["c"]
+        low = F.coalesce(posted < F.lit(lo), F.lit(False))
+        return F.struct(F.when(low, posted + F.lit(up)).otherwise(posted).alias("q"),
+                        (n + low.cast("long")).alias("n"), move["d"].alias("prev"))
+
+    init = F.struct((F.col("quantity") * 100).cast("long").alias("q"), F.lit(0).cast("long").alias("n"),
+                    (first - 1).alias("prev"))
+    # The fold costs CPU per product on few bytes, so spread products over every core instead
+    # of letting adaptive execution coalesce them into one task.
+    spread = products.sparkSession.sparkContext.defaultParallelism
     folded = (products.select("product_id", "quantity").join(deltas, "product_id", "left")
-              .withColumn("m", F.coalesce("m", F.create_map().cast("map<int,decimal(38,2)>")))
-              .select("product_id", F.aggregate(days, init, step).alias("r")))
-    return folded.select("product_id", F.col("r.n").cast("int").alias("restocks"),
-                         F.col("r.q").cast(MONEY).alias("final_quantity"))
+              .withColumn("moves", F.coalesce("moves", F.array().cast("array<struct<d:int,c:bigint>>")))
+              .repartition(spread, "product_id")
+              .select("product_id", F.aggregate("moves", init, step).alias("r")))
+    q, n = settle_gap(F.col("r.q"), F.col("r.n"), last - F.col("r.prev"))
+    return folded.select("product_id", n.cast("int").alias("restocks"),
+                         (q.cast(T.DecimalType(20, 0)) / 100).cast(MONEY).alias("final_quantity"))
 
 
 _BILL_DAYS = "(SELECT sale_id, MIN(sale_date) AS sale_date FROM bills WHERE sale_date IS NOT NULL GROUP BY sale_id)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.session import run_dir
-from stockledger.sources.tables import read_table, read_tables
+from stockledger.sources.tables import read_table, read_tables, write_parquet
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -22,8 +22,5 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the written table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_parquet(df, path, partition_by)
     return df.sparkSession.read.parquet(path)

@@ -12,6 +12,7 @@ from stockledger.operators.ids import assign_ids
 from stockledger.operators.reports import daily_sales
 from stockledger.plans.base import output_dir, save, table, tables
 from stockledger.sources.schemas import SCHEMAS
+from stockledger.sources.tables import write_parquet_all
 
 OLD_BILL_CUTOFF = dt.date(2023, 1, 1)
 
@@ -32,10 +33,10 @@ def _delete(spark, data_dir, cutoff, out, archive_path):
     outcomes = save(outcomes, f"{out}/delete_outcomes")
     archived = outcomes.where(F.col("outcome") == "archived").select(*ops.BILL_COLUMNS)
     existing = spark.read.parquet(archive_path) if archive_path else _empty_archive(spark)
-    save(ops.archive_sales(existing, archived), f"{out}/sales_archive")
-    save(outcomes.where(F.col("outcome") == "blocked"), f"{out}/blocked_bills")
-    remaining = save(remaining, f"{out}/bills")
-    return outcomes, remaining
+    write_parquet_all([(ops.archive_sales(existing, archived), f"{out}/sales_archive", None),
+                       (outcomes.where(F.col("outcome") == "blocked"), f"{out}/blocked_bills", None),
+                       (remaining, f"{out}/bills", None)])
+    return outcomes, spark.read.parquet(f"{out}/bills")
 
 
 def delete_old_bills(spark: SparkSession, data_dir: str, cutoff: dt.date = OLD_BILL_CUTOFF,

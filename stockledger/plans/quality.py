@@ -11,7 +11,7 @@ from stockledger.functions import enum_label
 from stockledger.operators import quality as ops
 from stockledger.plans.base import output_dir, save, tables
 from stockledger.sources.schemas import ENUMS, TABLE_NAMES
-from stockledger.sources.tables import table_path, write_tables as write_table_set
+from stockledger.sources.tables import table_path, write_parquet_all, write_tables as write_table_set
 
 
 def _all(spark, data_dir):
@@ -43,10 +43,11 @@ def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = output_dir(spark, "validate_tables", out_dir)
     t = _all(spark, data_dir)
     violations = save(ops.all_violations(t), f"{out}/violations")
+    writes = []
     for name, df in t.items():
         clean, quarantined = ops.split_failing_rows(name, df, violations)
-        save(clean, f"{out}/clean/{name}")
-        save(quarantined, f"{out}/quarantine/{name}")
+        writes += [(clean, f"{out}/clean/{name}", None), (quarantined, f"{out}/quarantine/{name}", None)]
+    write_parquet_all(writes)
     return violations
 
 

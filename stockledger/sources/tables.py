@@ -6,7 +6,8 @@ changed extract fails loudly instead of being cast silently.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -80,18 +81,37 @@ def write_tables(tables: Mapping[str, DataFrame], target: str,
         for src in input_paths(df):
             if _same_path(src, target) or _same_path(src, f"{target.rstrip('/')}/{name}"):
                 raise ValueError(f"refusing to write {name} onto its own input {src}")
-    written = {}
-    for name, df in tables.items():
-        path = f"{target.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(path)
-        written[name] = path
+    written = {name: f"{target.rstrip('/')}/{name}" for name in tables}
+    write_parquet_all([(df, written[name], (partition_by or {}).get(name)) for name, df in tables.items()])
     return written
 
 
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing earlier output there."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def write_parquet_all(items: Sequence[tuple[DataFrame, str, Sequence[str] | None]],
+                      concurrency: int = 8) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from several threads lets the scheduler run
+    the tasks of small writes side by side instead of leaving most executors idle while one
+    small table is written. Any failed write is raised after all have finished.
+    """
+    if len(items) <= 1 or concurrency <= 1:
+        for df, path, cols in items:
+            write_parquet(df, path, cols)
+        return
+    with ThreadPoolExecutor(max_workers=min(concurrency, len(items))) as pool:
+        futures = [pool.submit(write_parquet, df, path, cols) for df, path, cols in items]
+    for future in futures:
+        future.result()
+
+
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read back a table written by :func:`write_tables` or a job."""
     reader = spark.read
