@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +66,15 @@ def stage_batch(spark: SparkSession, target: str, batch: Mapping[str, DataFrame]
         if name not in batch:
             parents[name] = current
             continue
-        rows = batch[name].select(*SCHEMAS[name].fieldNames()).distinct()
-        violations = _batch_violations(spark, name, rows, current, parents)
+        # Both halves of the split read the same rows and violations; keep them for the second.
+        rows = batch[name].select(*SCHEMAS[name].fieldNames()).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        violations = _batch_violations(spark, name, rows, current, parents).persist(StorageLevel.MEMORY_AND_DISK)
         clean, quarantined = quality_ops.split_failing_rows(name, rows, violations)
         staged[name] = f"{out}/staged/{name}"
         clean.write.mode("overwrite").parquet(staged[name])
         quarantined.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+        rows.unpersist()
+        violations.unpersist()
         accepted = spark.read.schema(SCHEMAS[name]).parquet(staged[name])
         parents[name] = current.unionByName(accepted)
     return staged
