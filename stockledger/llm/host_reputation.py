@@ -50,7 +50,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _prior_weight(groups: DataFrame, key: str) -> float:
-    """How many labelled pages the level above is worth, from the spread of the groups' bad shares."""
+    """How many labelled pages the level above is worth, from the spread of the groups' bad shares.
+
+    It is worth two pages at least, so that one label never condemns a host.
+    """
     labelled = groups.where("n > 0").groupBy(key).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     g, n, bad, squares, between = labelled.agg(
         F.count(F.lit(1)), F.sum("n"), F.sum("bad"), F.sum(F.col("n") * F.col("n")),
@@ -62,7 +65,7 @@ def _prior_weight(groups: DataFrame, key: str) -> float:
     size = (n - squares / n) / (g - 1)
     total = among + (size - 1) * inside
     likeness = (among - inside) / total if total > 0 else 0.0
-    likeness = min(max(likeness, 0.001), 0.999)
+    likeness = min(max(likeness, 0.001), 1 / 3)
     return (1 - likeness) / likeness
 
 

@@ -23,6 +23,8 @@ BUCKETS = 1 << 14
 #: Hashed n-grams fill the first BUCKETS places; a word said twice in a row and the end of a text have their own.
 _REPEAT, _END = BUCKETS, BUCKETS + 1
 SHARPNESS = 50.0
+#: The target model starts from so many n-grams that are spread like those of all texts.
+_PRIOR_NGRAMS = 4096
 
 
 def _ngrams(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +61,12 @@ def fit_log_ratios(docs: DataFrame) -> np.ndarray:
     """
     rows = (docs.select("text", "target").mapInArrow(_count, "bucket long, everywhere long, target long")
             .groupBy("bucket").agg(F.sum("everywhere"), F.sum("target")).collect())
-    counts = np.ones((2, _END))
+    counts = np.zeros((2, _END))
     for bucket, everywhere, target in rows:
-        counts[0, bucket] += everywhere
-        counts[1, bucket] += target
-    logs = np.log(counts / counts.sum(1, keepdims=True))
-    return np.append(logs[1] - logs[0], 0.0)
+        counts[:, bucket] = everywhere, target
+    general = (counts[0] + 1) / (counts[0].sum() + _END)
+    target = (counts[1] + _PRIOR_NGRAMS * general) / (counts[1].sum() + _PRIOR_NGRAMS)
+    return np.append(np.log(target / general), 0.0)
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _NEVER = np.iinfo(np.int64).max
+_BORDER = 0x110000  # no character has this code
 _INDEX_CHARS = 400_000
 _KEPT_WORDS = 1_000_000
 _SPACED = re.compile(r" *[^ ]+| +")
@@ -203,6 +204,7 @@ class PieceEncoder:
                              np.uint32).astype(np.int64)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         heads = np.cumsum(lengths + 1) - lengths - 1
+        text[heads + lengths] = _BORDER
         index = SuffixArray(text, self.depth)
         first, last = index.ranges(self.pieces)
         n = last - first
@@ -210,7 +212,7 @@ class PieceEncoder:
         start = index.order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)]
         single = np.zeros(len(text), bool)
         single[start[self.lengths[piece] == 1]] = True
-        unknown = np.flatnonzero(~single & (text > 0))
+        unknown = np.flatnonzero(~single & (text != _BORDER))
         start, end = np.append(start, unknown), np.append(start + self.lengths[piece], unknown + 1)
         piece = np.append(piece, np.full(len(unknown), -1))
         last_piece, back = self._relax(start, end, piece, heads, lengths, len(text))
