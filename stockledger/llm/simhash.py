@@ -141,7 +141,8 @@ def drop_near_duplicates(docs: DataFrame, **parameters) -> DataFrame:
     """
     found = keep(near_duplicates(docs, **parameters).where("doc_id = component_id").groupBy("doc_id")
                  .agg(F.count(F.lit(1)).alias("copies")), "simhash-kept")
-    kept = docs.join(found.select("doc_id"), "doc_id", "left_semi")
+    # A sort-merge join at every size: the kept ids grow with the documents, so they are never broadcast.
+    kept = docs.join(found.select("doc_id").hint("merge"), "doc_id", "left_semi")
     if not found.where("copies > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id"])
     return kept.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
