@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -16,8 +17,7 @@ from tokenizers import Tokenizer
 
 #: The split pattern of the byte-level vocabulary.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_KEPT_WORDS = 1_000_000
-_SPACE_RUN = re.compile(r"\s\s|^\s|\s\Z")
+_KEPT_WORDS = 1_500_000
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -34,37 +34,40 @@ class BytePairEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.letters = _byte_letters()
         self.tokens: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
-    def _token(self, piece: str) -> bytes:
+    def _merge(self, piece: str) -> bytes:
         """Ids of one match of the split pattern."""
-        found = self.tokens.get(piece)
-        if found is None:
-            mapped = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-            found = np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], self.dtype).tobytes()
-            self.tokens[piece] = found
-        return found
+        letters = (piece.encode("utf-8", "replace").decode("latin-1") if not piece.isascii() else piece)
+        return array(self.code, [t.id for t in self.tokenizer.model.tokenize(letters.translate(self.letters))]).tobytes()
 
     def _plain(self, text: str) -> bytes:
-        return b"".join(map(self._token, PATTERN.findall(text)))
+        found = []
+        for piece in PATTERN.findall(text):
+            ids = self.tokens.get(piece)
+            if ids is None:
+                ids = self.tokens[piece] = self._merge(piece)
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, text: str | None) -> bytes:
         """All ids of a text, no special ones among them; none for null."""
         if not text:
             return b""
-        if _SPACE_RUN.search(text):
-            first, *others = _BORDER.split(text)
-            others = [x[1:] for x in others]
-        else:
-            first, *others = text.split(" ")
+        first, *others = text.split(" ")
+        new = set(others).difference(self.tails)
+        if first != first.strip() or not first or any(not w or w != w.strip() for w in new):
+            first, *others = _BORDER.split(text)  # some spaces stand next to other white space
+            return b"".join(map(self._plain, (first, *others)))
         if len(self.tokens) + len(self.tails) > _KEPT_WORDS:
             self.tokens, self.tails = {}, {}
-        tails = self.tails
-        for word in set(others).difference(tails):
-            tails[word] = self._plain(f" {word}")
-        return self._plain(first) + b"".join(map(tails.__getitem__, others))
+            new = set(others)
+        for word in new:
+            self.tails[word] = self._merge(f" {word}") if word.isalpha() else self._plain(f" {word}")
+        return self._plain(first) + b"".join(map(self.tails.__getitem__, others))
 
     def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
         return [self.encode(text) for text in texts]
