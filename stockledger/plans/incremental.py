@@ -1,182 +1,154 @@
-"""Incremental stock snapshot: merge one day's sales and adjustments into yesterday's close.
-
-The snapshot lives in versioned folders ``<store>/v=<n>``. Each version holds the stock of
-every product plus the ids of every batch merged so far, written together in one job, so a
-version's balances and its batch log commit atomically. A version counts once Spark has
-committed it (its ``_SUCCESS`` marker exists); a job stopped half-way leaves an uncommitted
-folder that the next merge overwrites. Merging a batch id that is already logged changes
-nothing, so replaying a day, or restarting a run from its first day, never posts twice.
-
-Only the batch's own rows are aggregated: usage and adjustments are reduced per product
-before they meet the snapshot, so the join is between two product-sized tables however
-large the day is.
+"""Incremental stock: merge each day's sales and adjustments into the stock so far.
+
+A store holds the opening stock and one folder for each merged batch, ``merged/batch_id=<id>``, with
+the batch's net change per product and the line and adjustment rows that it posted. Stock is the
+opening plus all changes.
+
+The changes of all submitted batches are computed in one pass and staged. Then each batch is committed
+on its own, in the order given, by renaming its staged folder into place. A stop loses no committed
+batch, and submitting the same list again goes on with the first one missing. A batch id that is already
+there is skipped, and a line or adjustment that an earlier batch posted isn't posted again.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockledger.functions import money
+from stockledger.functions import money, pour_bottles, strict_sum
 from stockledger.operators import ledger as ledger_ops
 
 _WIDE = T.DecimalType(38, 2)
-_STOCK = "stock"
-_BATCH = "batch"
-_VERSION_SCHEMA = "kind string, product_id bigint, name string, quantity decimal(38,2), batch_id string"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Numbers of the versions under ``store``, ascending; the last one is committed.
-
-    Only the highest folders are checked for Spark's ``_SUCCESS`` marker, until one has it.
-    """
-    fs, root = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
-    versions = sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
-    while versions:
-        _, marker = _fs(spark, f"{_version_path(store, versions[-1])}/_SUCCESS")
-        if fs.exists(marker):
-            return versions
-        versions.pop()
-    return versions
-
-
-def _version_path(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/v={version:08d}"
-
+_CHANGE, _LINE, _ADJUSTMENT = "change", "line", "adjustment"
+#: ``change`` rows have product_id and delta; posted rows have their id, drink or product id and quantity.
+_MERGED = "kind string, product_id bigint, delta decimal(38,2), id bigint, of_id bigint, quantity int"
+_POSTED = ("kind", "id", "of_id", "quantity")
 
-def _latest(spark: SparkSession, store: str) -> tuple[int, DataFrame] | None:
-    versions = committed_versions(spark, store)
-    if not versions:
-        return None
-    return versions[-1], _read_version(spark, store, versions[-1])
 
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that file system takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-def _read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
-    return spark.read.schema(_VERSION_SCHEMA).parquet(_version_path(store, version))
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, at = file_system(spark, path)
+    return fs.exists(at)
 
-def _write_version(store: str, version: int, rows: DataFrame) -> None:
-    rows.write.mode("overwrite").parquet(_version_path(store, version))
 
-
-def _version_rows(stock: DataFrame, batch_ids: DataFrame) -> DataFrame:
-    """Stock rows and batch-log rows in one table, told apart by ``kind``."""
-    stock_rows = stock.select(F.lit(_STOCK).alias("kind"), "product_id", "name",
-                              F.col("quantity").cast(_WIDE).alias("quantity"),
-                              F.lit(None).cast("string").alias("batch_id"))
-    log_rows = batch_ids.select(F.lit(_BATCH).alias("kind"), F.lit(None).cast("long").alias("product_id"),
-                                F.lit(None).cast("string").alias("name"),
-                                F.lit(None).cast(_WIDE).alias("quantity"), "batch_id")
-    return stock_rows.unionByName(log_rows)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that isn't taken."""
+    fs, old = file_system(spark, source)
+    new = file_system(spark, target)[1]
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"can't move {source} to {target}")
 
 
 def open_snapshot(spark: SparkSession, store: str, products: DataFrame) -> bool:
-    """Start a snapshot from the stored product stock unless ``store`` already holds one.
-
-    Returns True when a new snapshot was started.
-    """
-    if committed_versions(spark, store):
+    """Start from the stored product stock unless ``store`` has an opening; True if it was started."""
+    if exists(spark, f"{store}/opening/_SUCCESS"):
         return False
-    empty_log = spark.createDataFrame([], "batch_id string")
-    _write_version(store, 0, _version_rows(products.select("product_id", "name", "quantity"), empty_log))
+    products.select("product_id", "name", F.col("quantity").cast(_WIDE)).write.mode("overwrite").parquet(
+        f"{store}/opening")
     return True
 
 
 def merged_batches(spark: SparkSession, store: str) -> set[str]:
-    """Ids of the batches already merged into the latest committed snapshot."""
-    latest = _latest(spark, store)
-    if latest is None:
-        return set()
-    return {r.batch_id for r in latest[1].where(F.col("kind") == _BATCH).select("batch_id").collect()}
+    """Ids of the batches merged so far."""
+    fs, folder = file_system(spark, f"{store}/merged")
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return {unquote(n.partition("=")[2]) for n in names if n.startswith("batch_id=")}
+
+
+def _merged(spark: SparkSession, store: str) -> DataFrame:
+    if not merged_batches(spark, store):
+        return spark.createDataFrame([], _MERGED)
+    return spark.read.schema(_MERGED).parquet(f"{store}/merged")
+
+
+def _new_rows(spark: SparkSession, store: str, lines: DataFrame, adjustments: DataFrame,
+              places: DataFrame, batch_col: str) -> DataFrame:
+    """Rows that no merged batch has posted, each in the first of the submitted batches that holds it."""
+    rows = (lines.select(F.lit(_LINE).alias("kind"), F.col("sale_detail_id").alias("id"),
+                         F.col("drink_id").alias("of_id"), "quantity", F.col(batch_col).alias("batch_id"))
+            .union(adjustments.select(F.lit(_ADJUSTMENT), "adjustment_id", "product_id", "quantity_change", batch_col)))
+    first = rows.join(places, "batch_id").groupBy(*_POSTED).agg(F.min("place").alias("place")).alias("new")
+    posted = _merged(spark, store).where(F.col("kind") != _CHANGE).select(*_POSTED).alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in _POSTED]
+    return first.join(posted, same, "left_anti")
+
+
+def _changes(rows: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Net change per batch and product: minus recipe usage, plus adjustments; NULL if any part is NULL."""
+    sold = (rows.where((F.col("kind") == _LINE) & F.col("of_id").isNotNull())
+            .groupBy("place", F.col("of_id").alias("drink_id"), F.col("quantity").alias("sold"))
+            .agg(F.count(F.lit(1)).alias("lines")))
+    recipe = recipes.select("drink_id", F.col("ingredient_id").alias("product_id"), F.col("quantity").alias("pours"))
+    used = (sold.join(recipe, "drink_id")
+            .select("place", "product_id", (-pour_bottles("pours", "sold").cast(_WIDE) * F.col("lines")).cast(_WIDE)
+                    .alias("delta")))
+    adjusted = rows.where(F.col("kind") == _ADJUSTMENT).select("place", F.col("of_id").alias("product_id"),
+                                                               F.col("quantity").cast(_WIDE).alias("delta"))
+    return (used.union(adjusted).where("product_id IS NOT NULL").groupBy("place", "product_id")
+            .agg(strict_sum("delta").cast(_WIDE).alias("delta")))
 
 
-def batch_deltas(recipes: DataFrame, lines: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Net change per product from one batch: minus recipe usage, plus signed adjustments.
+def merge_stock_batches(spark: SparkSession, store: str, recipes: DataFrame, lines: DataFrame,
+                        adjustments: DataFrame, batch_ids: Iterable[str], batch_col: str = "batch_id") -> list[str]:
+    """Merge the batches ``batch_ids``, in that order, from rows tagged with their batch in ``batch_col``.
 
-    NULL when any contributing count is NULL, so the product's balance turns NULL as the
-    full recomputation would.
+    Returns the ids that this call merged. Ids that are merged already or repeated are skipped; a batch
+    without rows is merged as an empty one.
     """
-    used = ledger_ops.product_usage(lines, recipes).select("product_id", (-F.col("used")).alias("d"))
-    adjusted = ledger_ops.product_adjustments(adjustments).select("product_id", F.col("adjusted").alias("d"))
-    both = used.unionByName(adjusted)
-    return (both.groupBy("product_id")
-            .agg(F.when(F.count(F.lit(1)) == F.count("d"), F.sum("d")).cast(_WIDE).alias("delta")))
-
-
-def _post(spark: SparkSession, store: str, version: int, group: list[str], recipes: DataFrame,
-          lines: DataFrame, adjustments: DataFrame, batch_col: str) -> None:
-    """Write version ``version + 1``: the batches in ``group`` posted on top of ``version``."""
-    rows = _read_version(spark, store, version)
-    stock = rows.where(F.col("kind") == _STOCK).select("product_id", "name", "quantity")
-    picked = F.col(batch_col).isin(group)
-    posted = ledger_ops.post_deltas(stock, "product_id", "quantity",
-                                    batch_deltas(recipes, lines.where(picked), adjustments.where(picked)),
-                                    "delta")
-    new_ids = spark.createDataFrame([(b,) for b in group], "batch_id string")
-    logged = rows.where(F.col("kind") == _BATCH).select("batch_id").unionByName(new_ids)
-    _write_version(store, version + 1, _version_rows(posted, logged))
+    done = merged_batches(spark, store)
+    todo = [b for b in dict.fromkeys(batch_ids) if b not in done]
+    if not todo:
+        return []
+    places = spark.createDataFrame([(b, i) for i, b in enumerate(todo)], "batch_id string, place int")
+    staged = f"{store}/staged-{uuid.uuid4().hex[:12]}"
+    _new_rows(spark, store, lines, adjustments, places, batch_col).write.parquet(f"{staged}/rows")
+    rows = spark.read.parquet(f"{staged}/rows")
+    empty = F.lit(None)
+    both = (_changes(rows, recipes).select("place", F.lit(_CHANGE).alias("kind"), "product_id", "delta",
+                                           empty.cast("long").alias("id"), empty.cast("long").alias("of_id"),
+                                           empty.cast("int").alias("quantity"))
+            .unionByName(rows.select("place", *_POSTED, empty.cast("long").alias("product_id"),
+                                     empty.cast(_WIDE).alias("delta"))))
+    both.hint("rebalance", "place").write.partitionBy("place").parquet(f"{staged}/batches")
+    for place, batch_id in enumerate(todo):
+        source, target = f"{staged}/batches/place={place}", f"{store}/merged/batch_id={quote(batch_id, safe='')}"
+        if exists(spark, source):
+            move(spark, source, target)
+        else:
+            fs, folder = file_system(spark, target)
+            fs.mkdirs(folder)
+    return todo
 
 
 def merge_stock_batch(spark: SparkSession, store: str, batch_id: str, recipes: DataFrame,
                       lines: DataFrame, adjustments: DataFrame) -> bool:
-    """Merge one batch of new bill lines and adjustments into the latest snapshot.
-
-    Products the batch touches get their new balance; every other product keeps its row.
-    The batch id is logged in the same version. Returns False, writing nothing, when the id
-    was merged before.
-    """
+    """Merge one batch of new bill lines and adjustments; False if its id was merged before."""
     tag = F.lit(batch_id).alias("_batch")
-    return bool(merge_stock_batches(spark, store, recipes, lines.select("*", tag),
-                                    adjustments.select("*", tag), [batch_id], "_batch"))
+    return bool(merge_stock_batches(spark, store, recipes, lines.select("*", tag), adjustments.select("*", tag),
+                                    [batch_id], "_batch"))
 
 
-def merge_stock_batches(spark: SparkSession, store: str, recipes: DataFrame, lines: DataFrame,
-                        adjustments: DataFrame, batch_ids, batch_col: str = "batch_id",
-                        commit_every: int = 32) -> list[str]:
-    """Merge the batches ``batch_ids``, in that order, from lines and adjustments tagged with
-    their batch in ``batch_col``.
-
-    Ids already logged in the snapshot, or met earlier in the list, are skipped, so calling
-    this again after a stop with the same list resumes at the first batch not yet merged.
-    Batches are committed in groups of up to ``commit_every``: posting is additive, so one
-    version holding a group equals posting its batches one by one, and each batch id is
-    still logged on its own. A stop loses at most the open group, which the next call merges
-    again. Each commit reads only its group's rows (a partition filter when the inputs are
-    partitioned by batch). Returns the ids merged by this call.
-    """
-    versions = committed_versions(spark, store)
-    if not versions:
-        raise ValueError(f"no snapshot at {store}; call open_snapshot first")
-    version = versions[-1]
-    done = {r.batch_id for r in _read_version(spark, store, version)
-            .where(F.col("kind") == _BATCH).select("batch_id").collect()}
-    todo = []
-    for batch_id in batch_ids:
-        if batch_id not in done:
-            done.add(batch_id)
-            todo.append(batch_id)
-    for start in range(0, len(todo), commit_every):
-        _post(spark, store, version, todo[start:start + commit_every], recipes, lines, adjustments, batch_col)
-        version += 1
-    return todo
+def stock_after(spark: SparkSession, store: str, opening: DataFrame) -> DataFrame:
+    """Stock per product: the opening stock and the changes of all merged batches."""
+    changes = (_merged(spark, store).where(F.col("kind") == _CHANGE).groupBy("product_id")
+               .agg(strict_sum("delta").cast(_WIDE).alias("delta")))
+    stock = ledger_ops.post_deltas(opening.select("product_id", "name", "quantity"), "product_id", "quantity",
+                                   changes, "delta")
+    return stock.select("product_id", "name", money("quantity").alias("quantity"))
 
 
 def read_snapshot(spark: SparkSession, store: str) -> DataFrame:
-    """Current stock per product from the latest committed snapshot."""
-    latest = _latest(spark, store)
-    if latest is None:
-        raise ValueError(f"no snapshot at {store}")
-    return (latest[1].where(F.col("kind") == _STOCK)
-            .select("product_id", "name", money("quantity").alias("quantity")))
-
+    """Current stock per product."""
+    opening = spark.read.schema("product_id bigint, name string, quantity decimal(38,2)").parquet(f"{store}/opening")
+    return stock_after(spark, store, opening)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockledger.operators import ledger as ledger_ops
@@ -54,7 +54,7 @@ def test_merge_in_any_order_with_replays_equals_full_close(spark, scratch):
     assert incremental.open_snapshot(spark, store, products)
     assert not incremental.open_snapshot(spark, store, products)
     merged = incremental.merge_stock_batches(spark, store, recipes, lines, adjustments,
-                                             ["d3", "d1", "d3", "d2"], commit_every=1)
+                                             ["d3", "d1", "d3", "d2"])
     assert merged == ["d3", "d1", "d2"]
     assert incremental.merge_stock_batches(spark, store, recipes, lines, adjustments, ["d1", "d2"]) == []
     got = sorted(incremental.read_snapshot(spark, store).collect())
@@ -75,7 +75,7 @@ def test_restart_resumes_and_single_batch_is_refused_twice(spark, scratch):
     assert incremental.merge_stock_batches(spark, store, recipes, lines, adjustments, ["d1"]) == ["d1"]
     # A stop after d1; the restart submits the whole list again.
     assert incremental.merge_stock_batches(spark, store, recipes, lines, adjustments,
-                                           ["d1", "d2", "d3"], commit_every=2) == ["d2", "d3"]
+                                           ["d1", "d2", "d3"]) == ["d2", "d3"]
     d2 = F.col("batch_id") == "d2"
     assert not incremental.merge_stock_batch(spark, store, "d2", recipes, lines.where(d2).drop("batch_id"),
                                              adjustments.where(d2).drop("batch_id"))
@@ -83,16 +83,36 @@ def test_restart_resumes_and_single_batch_is_refused_twice(spark, scratch):
                                                                                   adjustments)
 
 
-def test_uncommitted_version_is_ignored(spark, scratch):
+def test_stop_between_commits_keeps_the_committed_days(spark, scratch, monkeypatch):
     products, recipes, lines, adjustments = _inputs(spark)
     store = f"{scratch}/snap"
     incremental.open_snapshot(spark, store, products)
-    incremental.merge_stock_batches(spark, store, recipes, lines, adjustments, ["d1"])
-    # A write that stopped before its commit leaves a folder without the success marker.
-    products.write.parquet(f"{store}/v=00000002")
-    os.remove(f"{store}/v=00000002/_SUCCESS")
-    assert incremental.committed_versions(spark, store)[-1] == 1
+    move = incremental.move
+
+    def stop_at_second(spark, source, target):
+        if target.endswith("d2"):
+            raise KeyboardInterrupt
+        move(spark, source, target)
+
+    monkeypatch.setattr(incremental, "move", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.merge_stock_batches(spark, store, recipes, lines, adjustments, ["d1", "d2", "d3"])
+    assert incremental.merged_batches(spark, store) == {"d1"}
+    monkeypatch.setattr(incremental, "move", move)
     assert incremental.merge_stock_batches(spark, store, recipes, lines, adjustments,
-                                           ["d1", "d2", "d3"]) == ["d2", "d3"]
+                                           ["d1", "d2", "no rows", "d3"]) == ["d2", "no rows", "d3"]
+    assert sorted(incremental.read_snapshot(spark, store).collect()) == _expected(products, recipes, lines,
+                                                                                  adjustments)
+
+
+def test_line_replayed_in_a_later_batch_posts_once(spark, scratch):
+    products, recipes, lines, adjustments = _inputs(spark)
+    again = lines.where("sale_detail_id = 1").withColumn("batch_id", F.lit("d3"))
+    store = f"{scratch}/snap"
+    incremental.open_snapshot(spark, store, products)
+    incremental.merge_stock_batches(spark, store, recipes, lines.union(again), adjustments, ["d1", "d2", "d3"])
+    late = adjustments.withColumn("batch_id", F.lit("d4"))
+    assert incremental.merge_stock_batches(spark, store, recipes, again.withColumn("batch_id", F.lit("d4")), late,
+                                           ["d4"]) == ["d4"]
     assert sorted(incremental.read_snapshot(spark, store).collect()) == _expected(products, recipes, lines,
                                                                                   adjustments)

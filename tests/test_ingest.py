@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from stockledger.plans import ingest
 from stockledger.sources.schemas import SCHEMAS
 from stockledger.sources.tables import read_table, table_path
@@ -63,9 +65,43 @@ def test_ingest_validates_appends_parents_first_and_posts_only_new_rows(spark, s
     assert sorted(r.product_id for r in read_table(spark, target, "products").collect()) == [1, 2, 3]
     assert sorted(r.sale_detail_id for r in read_table(spark, target, "bill_lines").collect()) == [1000, 2000]
 
-    stock = {r.product_id: r.quantity for r in ingest.posted_stock(spark, f"{scratch}/out").collect()}
+    stock = {r.product_id: r.quantity for r in ingest.current_stock(spark, target).collect()}
     # Only the new line (11 pours * 2 / 22 = 1 bottle of product 3) and the new spill post.
     assert stock == {1: Decimal("37.00"), 2: Decimal("30.00"), 3: Decimal("19.00")}
-    orders = spark.read.parquet(f"{scratch}/out/posted/purchase_orders").collect()
+    orders = ingest.current_order_totals(spark, target).collect()
     assert [(r.order_id, r.total_amount) for r in orders] == [(7, Decimal("70.00"))]
     assert set(SCHEMAS["bill_lines"].fieldNames()) <= set(read_table(spark, target, "bill_lines").columns)
+
+
+def _spill(spark, number, change):
+    return {"stock_adjustments": make(spark, "stock_adjustments", [
+        {"adjustment_id": number, "product_id": 1, "quantity_change": change, "reason": "spilled"}])}
+
+
+def test_two_batches_add_up_and_a_stopped_one_goes_on(spark, scratch, monkeypatch):
+    target = f"{scratch}/tables"
+    _target(spark, target)
+    ingest.ingest_batch(spark, target, _spill(spark, 1, -3), f"{scratch}/one")
+    post = ingest.post_new_rows
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ingest, "post_new_rows", stop)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.ingest_batch(spark, target, _spill(spark, 2, -5), f"{scratch}/two")
+    monkeypatch.setattr(ingest, "post_new_rows", post)
+    for _ in range(2):
+        report = ingest.ingest_batch(spark, target, _spill(spark, 2, -5), f"{scratch}/two").first()
+        assert (report.appended, report.quarantined) == (1, 0)
+        assert {r.product_id: r.quantity for r in ingest.current_stock(spark, target).collect()}[1] == Decimal("32.00")
+        assert read_table(spark, target, "stock_adjustments").count() == 2
+
+
+def test_omitted_tip_and_ids_are_filled(spark, scratch):
+    target = f"{scratch}/tables"
+    _target(spark, target)
+    bills = make(spark, "bills", [{"sale_total": 5}, {"sale_total": 6}]).drop("tip", "sale_id")
+    ingest.ingest_batch(spark, target, {"bills": bills}, f"{scratch}/out")
+    assert sorted((r.sale_id, r.tip) for r in read_table(spark, target, "bills").where("sale_id > 100").collect()) == [
+        (101, Decimal("0.00")), (102, Decimal("0.00"))]
