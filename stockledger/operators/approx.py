@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions import month_of
-from stockledger.operators.common import distinct_bills
+from stockledger.operators.common import dated_lines, distinct_bills
 from stockledger.operators.inventory import dated_usage, distinct_adjustments
 from stockledger.sources.schemas import ENUMS
 
@@ -123,44 +123,57 @@ def forecast_product_usage(recipes: DataFrame, lines: DataFrame, bills: DataFram
                     F.greatest(F.lit(0.0), F.coalesce("level", F.lit(0.0)) * season).alias("forecast_bottles")))
 
 
-def _zscore(value: str, w: Window) -> F.Column:
-    sd = F.stddev_pop(value).over(w)
-    return F.when(sd > 0, (F.col(value) - F.avg(value).over(w)) / sd).otherwise(F.lit(0.0))
+def _stands_out(value: str, *group: str, least_spread: float) -> Column:
+    """Deviations of a value from the others of its group, which it isn't part of itself."""
+    w = Window.partitionBy(*group)
+    x = F.col(value)
+    n = F.count(value).over(w) - 1
+    mean = (F.sum(value).over(w) - x) / n
+    variance = (F.sum(x * x).over(w) - x * x) / n - mean * mean
+    spread = F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), F.sqrt(F.greatest(mean, F.lit(0.0))) * least_spread,
+                        F.lit(least_spread))
+    return F.when(n > 0, (x - mean) / spread).otherwise(0.0)
 
 
 def shrinkage_anomalies(adjustments: DataFrame, products: DataFrame, lines: DataFrame, staff: DataFrame,
-                        threshold: float = 3.0) -> DataFrame:
-    """Flag unusual losses: products whose monthly theft and spill losses stand out against
-    products of the same type that month or against their own months, and employees whose
-    monthly share of void or zero-quantity lines stands out against their peers or their history.
+                        bills: DataFrame, threshold: float = 4.0, least_lines: int = 20) -> DataFrame:
+    """Flag unusual losses per month: theft and spills of products, void lines of employees.
 
-    Columns: entity_kind ('product' or 'employee'), entity_id, name, month, measure (bottles lost,
-    or void share), peer_z, self_z, flagged.
+    A month is compared with those of peers (products of the same type, or all employees, in that month)
+    and with the other months of the same product or employee. The judged month is never part of its own
+    baseline, and months without loss count as zero. Employees are judged in months in which they rang
+    ``least_lines`` lines or more, dated by their bills. Spreads have a floor, so steady entities don't
+    stand out by small changes.
+
+    Columns: entity_kind ('product' or 'employee'), entity_id, name, month, measure (bottles lost, or void
+    share), peer_z, self_z, flagged.
     """
-    loss_reasons = ("theft", "spilled")
     losses = (distinct_adjustments(adjustments, ["product_id", "reason", "adjustment_date", "quantity_change"])
-              .where(F.lower("reason").isin(*loss_reasons) & (F.col("quantity_change") < 0)
+              .where(F.lower(F.trim("reason")).isin("theft", "spilled") & (F.col("quantity_change") < 0)
                      & F.col("product_id").isNotNull() & F.col("adjustment_date").isNotNull())
               .groupBy("product_id", month_of("adjustment_date").alias("month"))
-              .agg((-F.sum("quantity_change")).cast("double").alias("measure"))
-              .join(products.select("product_id", "name", F.lower("type").alias("ptype")), "product_id"))
-    prod = (losses.withColumn("peer_z", _zscore("measure", Window.partitionBy("ptype", "month")))
-            .withColumn("self_z", _zscore("measure", Window.partitionBy("product_id")))
-            .select(F.lit("product").alias("entity_kind"), F.col("product_id").alias("entity_id"), "name",
-                    "month", "measure", "peer_z", "self_z"))
-
-    rung = (lines.select("sale_detail_id", "employee_id", "quantity").distinct()
-            .where(F.col("employee_id").isNotNull()))
-    # Bill lines carry no date, so the month of an employee's lines is not known here; the
-    # void share is measured over all of the employee's lines and compared with peers.
-    voids = (rung.groupBy("employee_id")
-             .agg((F.count(F.when(F.col("quantity") <= 0, 1)) / F.count(F.lit(1))).alias("measure"))
-             .join(staff.select("employee_id", "name"), "employee_id"))
-    everyone = Window.partitionBy(F.lit(0))
-    emp = (voids.withColumn("peer_z", _zscore("measure", everyone)).withColumn("self_z", F.lit(0.0))
-           .select(F.lit("employee").alias("entity_kind"), F.col("employee_id").alias("entity_id"), "name",
-                   F.lit(None).cast("string").alias("month"), "measure", "peer_z", "self_z"))
-    both = prod.unionByName(emp)
+              .agg((-F.sum("quantity_change")).cast("double").alias("lost")))
+    months = (adjustments.agg(F.min("adjustment_date").alias("a"), F.max("adjustment_date").alias("b"))
+              .select(F.explode(F.sequence(F.trunc("a", "month"), F.col("b"), F.expr("INTERVAL 1 MONTH"))).alias("day"))
+              .select(month_of("day").alias("month")))
+    named = losses.select("product_id").distinct().join(
+        products.select("product_id", "name", F.lower("type").alias("peers")), "product_id")
+    goods = (named.withColumn("month", F.explode(months.agg(F.collect_set("month")).scalar()))
+             .join(losses, ["product_id", "month"], "left").withColumn("measure", F.coalesce("lost", F.lit(0.0)))
+             .select(F.lit("product").alias("entity_kind"), F.col("product_id").alias("entity_id"), "name", "month",
+                     "measure",
+                     _stands_out("measure", "peers", "month", least_spread=1.0).alias("peer_z"),
+                     _stands_out("measure", "product_id", least_spread=1.0).alias("self_z")))
+    rung = (dated_lines(lines, bills, ["employee_id", "quantity"]).where(F.col("employee_id").isNotNull())
+            .groupBy("employee_id", month_of("sale_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("quantity") <= 0, 1)).alias("voids"))
+            .where(F.col("lines") >= least_lines)
+            .withColumn("measure", F.col("voids") / F.col("lines")))
+    people = (rung.join(staff.select("employee_id", "name"), "employee_id")
+              .select(F.lit("employee").alias("entity_kind"), F.col("employee_id").alias("entity_id"), "name", "month",
+                      "measure", _stands_out("measure", "month", least_spread=0.05).alias("peer_z"),
+                      _stands_out("measure", "employee_id", least_spread=0.05).alias("self_z")))
+    both = goods.unionByName(people)
     return both.withColumn("flagged", (F.col("peer_z") > threshold) | (F.col("self_z") > threshold))
 
 

@@ -96,14 +96,13 @@ def adhoc_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str) -
     return spark.sql(text)
 
 
-# The ad hoc question the application asks most: line revenue by employee name.
-EMPLOYEE_REVENUE_QUESTION = """
-SELECT s.name AS employee_name, SUM(l.quantity * l.unit_price) AS total_sales
-FROM bills b
-JOIN bill_lines l ON b.sale_id = l.sale_id
-JOIN staff s ON l.employee_id = s.employee_id
-GROUP BY s.name
-ORDER BY total_sales DESC
+# A question over two of the reports: how much of a month's sales its best day brought in.
+BEST_DAYS_QUESTION = """
+SELECT month, total_sales, max(day_sales) AS best_day_sales, max_by(sale_date, day_sales) AS best_day
+FROM (SELECT sale_date, total_sales AS day_sales, date_format(sale_date, 'yyyy-MM') AS month FROM daily_sales)
+JOIN top_monthly_sales USING (month)
+GROUP BY month, total_sales
+ORDER BY month
 """
 
 # Reference SQL of the reports, over views named after the tables.

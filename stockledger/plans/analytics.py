@@ -183,5 +183,5 @@ def forecast_product_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shrinkage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tables(spark, data_dir, "stock_adjustments", "products", "bill_lines", "staff")
-    return approx.shrinkage_anomalies(t["stock_adjustments"], t["products"], t["bill_lines"], t["staff"])
+    t = tables(spark, data_dir, "stock_adjustments", "products", "bill_lines", "staff", "bills")
+    return approx.shrinkage_anomalies(t["stock_adjustments"], t["products"], t["bill_lines"], t["staff"], t["bills"])

@@ -102,3 +102,8 @@ def assign_link_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     links = table(spark, data_dir, "supplier_products")
     return assign_ids(links, ["product_id", "supplier_id"], "link_id").select(
         "link_id", "supplier_id", "product_id")
+
+
+def write_archive(archive: DataFrame, deleted: DataFrame, path: str) -> DataFrame:
+    """Write the archive with copies of the deleted bills to a new folder and return it."""
+    return save(ops.archive_sales(archive, deleted), path)

@@ -11,7 +11,7 @@ from stockledger.functions import enum_label
 from stockledger.operators import quality as ops
 from stockledger.plans.base import output_dir, save, tables
 from stockledger.sources.schemas import ENUMS, TABLE_NAMES
-from stockledger.sources.tables import table_path, write_parquet_all, write_tables as write_table_set
+from stockledger.sources.tables import check_files, table_path, write_parquet_all, write_tables as write_table_set
 
 
 def _all(spark, data_dir):
@@ -72,6 +72,8 @@ def load_typed_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     is kept. Returns the row count of each written table.
     """
     out = output_dir(spark, "load_typed_tables", out_dir)
+    for name in TABLE_NAMES:
+        check_files(spark, name, table_path(data_dir, name))
     typed = {name: normalise_enums(name, df) for name, df in _all(spark, data_dir).items()}
     return _row_counts(spark, write_table_set(typed, out))
 

@@ -30,6 +30,6 @@ def sales_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sales_by_employee(t["bills"], t["bill_lines"], t["staff"])
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, text: str = ops.EMPLOYEE_REVENUE_QUESTION) -> DataFrame:
+def adhoc_sql(spark: SparkSession, data_dir: str, text: str = ops.BEST_DAYS_QUESTION) -> DataFrame:
     """Run SQL text over every table and the four reports, registered by name."""
     return ops.adhoc_sql(spark, tables(spark, data_dir, *TABLE_NAMES), text)

@@ -33,14 +33,34 @@ def _plan(spark, data_dir, stock=None):
                                RESTOCK_DATE)
 
 
-def restock_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One new purchase order header per reorder candidate."""
-    return ops.restock_orders(_plan(spark, data_dir)[1])
+def _append(existing, new, path):
+    """Write a purchase table with new rows at ``path``."""
+    save(existing.unionByName(new.select(*existing.columns)), path)
 
 
-def restock_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One new purchase line per restock order."""
-    return ops.restock_order_lines(_plan(spark, data_dir)[1])
+def restock_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append one new header per reorder candidate to the purchase orders; returns the headers.
+
+    The orders with the new ones are written to ``<out_dir>/purchase_orders``.
+    """
+    out = output_dir(spark, "restock_orders", out_dir)
+    t, plan = _plan(spark, data_dir)
+    headers = save(ops.restock_orders(plan), f"{out}/headers")
+    _append(t["purchase_orders"], headers, f"{out}/purchase_orders")
+    return headers
+
+
+def restock_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append one new line per restock order to the purchase lines; returns the new lines.
+
+    The lines with the new ones are written to ``<out_dir>/purchase_lines``. An order's value is in its
+    header already, so these lines aren't posted to it.
+    """
+    out = output_dir(spark, "restock_order_lines", out_dir)
+    t, plan = _plan(spark, data_dir)
+    lines = save(ops.restock_order_lines(plan), f"{out}/lines")
+    _append(t["purchase_lines"], lines, f"{out}/purchase_lines")
+    return lines
 
 
 def replenish_stock(spark: SparkSession, data_dir: str) -> DataFrame:

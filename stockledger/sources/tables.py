@@ -40,11 +40,21 @@ def check_schema(name: str, found: T.StructType, expected: T.StructType | None =
         raise SchemaMismatch(f"{name}: stored schema {got} differs from declared {want}")
 
 
+def check_files(spark: SparkSession, name: str, path: str) -> None:
+    """Check the schema that each of a table's files declares; only file footers are read."""
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for schema in pool.map(lambda file: spark.read.parquet(file).schema, files):
+            check_schema(name, schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema after checking the stored schema matches."""
+    """Read one table with its declared schema after checking the stored schema matches.
+
+    Spark takes the stored schema from one file; :func:`check_files` looks at all of them.
+    """
     path = table_path(data_dir, name)
-    stored = spark.read.parquet(path).schema
-    check_schema(name, stored)
+    check_schema(name, spark.read.parquet(path).schema)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
@@ -54,20 +64,11 @@ def read_tables(spark: SparkSession, data_dir: str,
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def _same_path(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p[len("file:"):] if p.startswith("file:") else p
-        return p.rstrip("/")
-    na, nb = norm(a), norm(b)
-    return na == nb or na.startswith(nb + "/") or nb.startswith(na + "/")
-
-
-def input_paths(df: DataFrame) -> list[str]:
-    """Files a DataFrame reads, where Spark can tell."""
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, in one spelling: ``/x`` and ``file:///x/`` are the same folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def write_tables(tables: Mapping[str, DataFrame], target: str,
@@ -77,10 +78,12 @@ def write_tables(tables: Mapping[str, DataFrame], target: str,
     Writing onto a path that one of the tables reads is refused: an overwrite would delete
     the input while it is still being read.
     """
-    for name, df in tables.items():
-        for src in input_paths(df):
-            if _same_path(src, target) or _same_path(src, f"{target.rstrip('/')}/{name}"):
-                raise ValueError(f"refusing to write {name} onto its own input {src}")
+    for df in tables.values():
+        outputs = [f"{qualified(df.sparkSession, f'{target}/{name}')}/" for name in tables]
+        root = qualified(df.sparkSession, target)
+        for file in (qualified(df.sparkSession, f) for f in df.inputFiles()):
+            if file.rpartition("/")[0] == root or f"{file}/".startswith(tuple(outputs)):
+                raise ValueError(f"refusing to write onto the input {file}")
     written = {name: f"{target.rstrip('/')}/{name}" for name in tables}
     write_parquet_all([(df, written[name], (partition_by or {}).get(name)) for name, df in tables.items()])
     return written
