@@ -26,7 +26,7 @@ SPACE = "▁"
 _NEVER = np.iinfo(np.int64).max
 _BORDER = 0x110000  # no character has this code
 _INDEX_CHARS = 400_000
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 500_000
 _SPACED = re.compile(r" *[^ ]+| +")
 
 
