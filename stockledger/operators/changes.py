@@ -11,10 +11,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockledger.functions import money, same
-from stockledger.operators.common import distinct_bills
+from stockledger.functions import line_value, money, same
+from stockledger.operators.common import distinct_bills, distinct_lines
 from stockledger.sources.schemas import SCHEMAS
 
+
+def rebuild_bill_totals(bills: DataFrame, lines: DataFrame) -> DataFrame:
+    """Set each bill's subtotal to the value of its lines and its total to subtotal plus tip.
+
+    Bills without a line of known value stay exactly as they are. Rows that become identical appear once,
+    and running the step on its own result changes nothing.
+    """
+    worth = (distinct_lines(lines, ["sale_id", "quantity", "unit_price"]).where(F.col("sale_id").isNotNull())
+             .select("sale_id", line_value().alias("worth")).where(F.col("worth").isNotNull())
+             .groupBy("sale_id").agg(money(F.sum("worth")).alias("worth")))
+    known = F.col("worth").isNotNull()
+    return (bills.join(worth, "sale_id", "left")
+            .select("sale_id", "sale_date", F.coalesce("worth", "sale_total").alias("sale_total"), "tip",
+                    F.when(known, money(F.col("worth") + F.col("tip"))).otherwise(F.col("total_amount"))
+                    .alias("total_amount"))
+            .distinct())
+
+
 BILL_COLUMNS = ("sale_id", "sale_date", "sale_total", "tip", "total_amount")
 LINE_COLUMNS = ("sale_detail_id", "sale_id", "drink_id", "quantity", "unit_price", "employee_id")
 
@@ -238,3 +256,13 @@ BILL_TOTAL_MISMATCH_SQL = """
 SELECT *, CAST(sale_total + tip AS DECIMAL(11,2)) AS expected FROM (SELECT DISTINCT * FROM bills)
 WHERE total_amount IS DISTINCT FROM sale_total + tip
 """
+
+REBUILD_BILL_TOTALS_SQL = """
+WITH worth AS (
+  SELECT sale_id, CAST(SUM(quantity * unit_price) AS DECIMAL(10,2)) AS worth
+  FROM (SELECT DISTINCT * FROM bill_lines) GROUP BY sale_id HAVING COUNT(quantity * unit_price) > 0
+)
+SELECT DISTINCT b.sale_id, sale_date, COALESCE(worth, sale_total) AS sale_total, tip,
+       CASE WHEN worth IS NULL THEN total_amount ELSE CAST(worth + tip AS DECIMAL(10,2)) END AS total_amount
+FROM bills b LEFT JOIN worth w ON b.sale_id = w.sale_id
+"""

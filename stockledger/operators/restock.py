@@ -105,6 +105,33 @@ def products_without_vendor(products: DataFrame, links: DataFrame, level: int =
                     F.coalesce(F.col("quantity") < F.lit(level), F.lit(False)).alias("below_level")))
 
 
+def best_offers(prices: DataFrame) -> DataFrame:
+    """Each product's offer: of a preferred vendor if there is one, then the lowest price, then vendor id."""
+    not_preferred = ~F.coalesce("preferred", F.lit(False))
+    offer = F.struct(not_preferred.alias("other"), "list_price", "supplier_id")
+    return (prices.where(F.col("list_price").isNotNull() & F.col("product_id").isNotNull())
+            .groupBy("product_id").agg(F.min(offer).alias("o"))
+            .select("product_id", F.col("o.supplier_id").alias("supplier_id"), F.col("o.list_price").alias("unit_price")))
+
+
+def vendor_restock_orders(products: DataFrame, prices: DataFrame, orders: DataFrame, order_lines: DataFrame,
+                          level: int = REORDER_LEVEL, quantity: int = REORDER_QUANTITY) -> DataFrame:
+    """One purchase order per vendor for all products below ``level`` that it has the chosen offer for.
+
+    Order ids go by vendor and line ids by vendor and product, both above the highest existing id. A product
+    without an offer has only its id.
+    """
+    wanted = products.where(F.col("quantity") < F.lit(level)).select("product_id")
+    sourced = assign_ids(wanted.join(best_offers(prices), "product_id"), ["supplier_id", "product_id"], "line")
+    totals = sourced.groupBy("supplier_id").agg(money(F.sum(F.lit(quantity) * F.col("unit_price"))).alias("order_total"))
+    heads = assign_ids(totals, ["supplier_id"], "head")
+    plan = (sourced.join(heads, "supplier_id")
+            .select("product_id", "supplier_id", (_max_id(orders, "order_id") + F.col("head")).alias("order_id"),
+                    (_max_id(order_lines, "order_detail_id") + F.col("line")).alias("order_detail_id"),
+                    "unit_price", "order_total"))
+    return wanted.join(plan, "product_id", "left")
+
+
 REORDER_CANDIDATES_SQL = "SELECT product_id, name, quantity FROM products WHERE quantity < 36"
 
 REORDER_SOURCING_SQL = """
@@ -156,3 +183,20 @@ PRODUCTS_WITHOUT_VENDOR_SQL = """
 SELECT product_id, name, COALESCE(quantity < 36, FALSE) AS below_level FROM products p
 WHERE NOT EXISTS (SELECT 1 FROM supplier_products s WHERE s.product_id = p.product_id AND s.supplier_id IS NOT NULL)
 """
+
+VENDOR_RESTOCK_ORDERS_SQL = """
+WITH offers AS (
+  SELECT product_id, supplier_id, list_price, row_number() OVER (
+           PARTITION BY product_id ORDER BY COALESCE(preferred, FALSE) DESC, list_price, supplier_id) AS place
+  FROM vendor_prices WHERE list_price IS NOT NULL
+), sourced AS (
+  SELECT p.product_id, supplier_id, list_price, dense_rank() OVER (ORDER BY supplier_id) AS head,
+         row_number() OVER (ORDER BY supplier_id, p.product_id) AS line,
+         SUM(72 * list_price) OVER (PARTITION BY supplier_id) AS total
+  FROM products p JOIN offers o ON p.product_id = o.product_id AND place = 1 WHERE p.quantity < 36
+)
+SELECT p.product_id, s.supplier_id, (SELECT COALESCE(MAX(order_id), 0) FROM purchase_orders) + head AS order_id,
+       (SELECT COALESCE(MAX(order_detail_id), 0) FROM purchase_lines) + line AS order_detail_id,
+       list_price AS unit_price, CAST(total AS DECIMAL(10,2)) AS order_total
+FROM products p LEFT JOIN sourced s ON p.product_id = s.product_id WHERE p.quantity < 36
+"""

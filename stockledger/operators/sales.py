@@ -10,6 +10,19 @@ from stockledger.functions import line_value, month_of, wide
 from stockledger.operators.common import bill_days, dated_lines, distinct_bills, distinct_lines
 from stockledger.operators.reports import daily_sales, top_monthly_sales
 
+
+def hourly_sales_profile(bills: DataFrame, times: DataFrame) -> DataFrame:
+    """Bills and stored totals per UTC hour of the day in which they were paid.
+
+    Differing copies of a bill count as one bill, and each adds its total. Bills without a time are left out.
+    """
+    per_bill = distinct_bills(bills).groupBy("sale_id").agg(F.sum("total_amount").alias("total"))
+    hour = F.pmod(F.floor(F.unix_seconds("sold_at") / 3600), F.lit(24)).cast("int")
+    paid = times.where(F.col("sold_at").isNotNull()).select("sale_id", hour.alias("hour")).distinct()
+    return (per_bill.join(paid, "sale_id").groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("bills"), wide(F.sum("total")).alias("total_sales")))
+
+
 LINE_COLUMNS = ("sale_detail_id", "sale_id", "drink_id", "quantity", "unit_price", "employee_id")
 
 
@@ -292,3 +305,10 @@ SELECT drink_id, name, price, cost, CAST(price - cost AS DECIMAL(10,2)) AS margi
          CAST(((CAST(c.v * 100 AS BIGINT) + 11) // 22) / 100.0 AS DECIMAL(10,2)) AS cost
   FROM drinks d JOIN c ON d.drink_id = c.drink_id)
 """
+
+HOURLY_SALES_PROFILE_SQL = """
+SELECT CAST(hour(t.sold_at AT TIME ZONE 'UTC') AS INTEGER) AS hour, COUNT(DISTINCT b.sale_id) AS bills,
+       CAST(SUM(b.total_amount) AS DECIMAL(38,2)) AS total_sales
+FROM (SELECT DISTINCT * FROM bills) b JOIN (SELECT DISTINCT * FROM bill_times) t ON b.sale_id = t.sale_id
+WHERE t.sold_at IS NOT NULL GROUP BY 1
+"""

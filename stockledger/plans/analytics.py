@@ -43,6 +43,11 @@ def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.weekday_sales_profile(table(spark, data_dir, "bills"))
 
 
+def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir, "bills", "bill_times")
+    return sales.hourly_sales_profile(t["bills"], t["bill_times"])
+
+
 def rolling_7day_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.rolling_7day_sales(table(spark, data_dir, "bills"))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators import changes as ops
+from stockledger.operators import changes as ops, masters
 from stockledger.operators.ids import assign_ids
 from stockledger.operators.reports import daily_sales
 from stockledger.plans.base import output_dir, save, table, tables
@@ -107,3 +107,24 @@ def assign_link_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_archive(archive: DataFrame, deleted: DataFrame, path: str) -> DataFrame:
     """Write the archive with copies of the deleted bills to a new folder and return it."""
     return save(ops.archive_sales(archive, deleted), path)
+
+
+def rebuild_bill_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct every bill's subtotal and total from its lines and write the bills snapshot."""
+    t = tables(spark, data_dir, "bills", "bill_lines")
+    corrected = ops.rebuild_bill_totals(t["bills"], t["bill_lines"])
+    return save(corrected, f"{output_dir(spark, 'rebuild_bill_totals', out_dir)}/bills")
+
+
+def purge_unused_masters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete products, drinks, staff and purchase orders that nothing refers to; report every row's outcome.
+
+    The four tables are written without the deleted rows.
+    """
+    out = output_dir(spark, "purge_unused_masters", out_dir)
+    t = tables(spark, data_dir, *masters.MASTERS, "supplier_products", "recipes", "bill_lines", "stock_adjustments",
+               "purchase_lines")
+    outcomes = save(masters.master_references(t), f"{out}/outcomes")
+    write_parquet_all([(masters.without_deleted(name, t[name], outcomes), f"{out}/{name}", None)
+                       for name in masters.MASTERS])
+    return outcomes

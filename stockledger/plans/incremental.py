@@ -121,6 +121,12 @@ def merge_stock_batches(spark: SparkSession, store: str, recipes: DataFrame, lin
             .unionByName(rows.select("place", *_POSTED, empty.cast("long").alias("product_id"),
                                      empty.cast(_WIDE).alias("delta"))))
     both.hint("rebalance", "place").write.partitionBy("place").parquet(f"{staged}/batches")
+    commit_batches(spark, store, staged, todo)
+    return todo
+
+
+def commit_batches(spark: SparkSession, store: str, staged: str, todo: list[str]) -> None:
+    """Commit staged batches one by one, in order; a batch without rows becomes an empty folder."""
     for place, batch_id in enumerate(todo):
         source, target = f"{staged}/batches/place={place}", f"{store}/merged/batch_id={quote(batch_id, safe='')}"
         if exists(spark, source):
@@ -128,7 +134,6 @@ def merge_stock_batches(spark: SparkSession, store: str, recipes: DataFrame, lin
         else:
             fs, folder = file_system(spark, target)
             fs.mkdirs(folder)
-    return todo
 
 
 def merge_stock_batch(spark: SparkSession, store: str, batch_id: str, recipes: DataFrame,

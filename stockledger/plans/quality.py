@@ -11,7 +11,7 @@ from stockledger.functions import enum_label
 from stockledger.operators import quality as ops
 from stockledger.plans.base import output_dir, save, tables
 from stockledger.sources.schemas import ENUMS, TABLE_NAMES
-from stockledger.sources.tables import check_files, table_path, write_parquet_all, write_tables as write_table_set
+from stockledger.sources.tables import check_files, stored_path, write_parquet_all, write_tables as write_table_set
 
 
 def _all(spark, data_dir):
@@ -73,7 +73,7 @@ def load_typed_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = output_dir(spark, "load_typed_tables", out_dir)
     for name in TABLE_NAMES:
-        check_files(spark, name, table_path(data_dir, name))
+        check_files(spark, name, stored_path(spark, data_dir, name))
     typed = {name: normalise_enums(name, df) for name, df in _all(spark, data_dir).items()}
     return _row_counts(spark, write_table_set(typed, out))
 
@@ -81,7 +81,7 @@ def load_typed_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 def write_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the full set of typed tables, one folder each, replacing earlier output there."""
     out = output_dir(spark, "write_tables", out_dir)
-    if any(out.rstrip("/") == table_path(data_dir, n).rstrip("/") for n in TABLE_NAMES) \
+    if any(out.rstrip("/") == stored_path(spark, data_dir, n) for n in TABLE_NAMES) \
             or out.rstrip("/") == data_dir.rstrip("/"):
         raise ValueError("refusing to write onto the input folder")
     return _row_counts(spark, write_table_set(_all(spark, data_dir), out))

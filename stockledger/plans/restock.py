@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockledger.operators import ledger, restock as ops
 from stockledger.operators.ledger import USAGE_AND_ADJUSTMENT_CTES
 from stockledger.plans.base import output_dir, save, table, tables
-from stockledger.sources.schemas import REORDER_LEVEL, SCHEMAS
+from stockledger.sources.schemas import REORDER_LEVEL, REORDER_QUANTITY, SCHEMAS
 
 RESTOCK_DATE = dt.date(2025, 1, 1)
 
@@ -63,6 +63,23 @@ def restock_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     return lines
 
 
+def vendor_restock_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order every product below 36 from its best offer, with one purchase order per vendor.
+
+    The purchase tables are written with the new orders and lines; an order's value is in its header.
+    """
+    out = output_dir(spark, "vendor_restock_orders", out_dir)
+    t = tables(spark, data_dir, "products", "vendor_prices", "purchase_orders", "purchase_lines")
+    plan = save(ops.vendor_restock_orders(t["products"], t["vendor_prices"], t["purchase_orders"], t["purchase_lines"]),
+                f"{out}/plan")
+    sourced = plan.where(F.col("order_id").isNotNull())
+    headers = sourced.select("order_id", "supplier_id", F.lit(RESTOCK_DATE).alias("order_date"),
+                             F.col("order_total").alias("total_amount")).distinct()
+    _append(t["purchase_orders"], headers, f"{out}/purchase_orders")
+    _append(t["purchase_lines"], sourced.withColumn("quantity", F.lit(REORDER_QUANTITY)), f"{out}/purchase_lines")
+    return plan.select("product_id", "supplier_id", "order_id", "order_detail_id", "unit_price", "order_total")
+
+
 def replenish_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock after adding 72 bottles once to every product below 36."""
     return ops.replenish_stock(table(spark, data_dir, "products")).select("product_id", "quantity")

@@ -1,4 +1,4 @@
-"""Declared schemas and integrity rules of the twelve stock, purchasing and sales tables.
+"""Declared schemas and integrity rules of the stock, purchasing and sales tables.
 
 Money and fractional bottle counts are ``decimal(10,2)``; identifiers are ``long``.
 """
@@ -41,8 +41,18 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("order_date", _D), ("total_amount", MONEY)),
 }
 
+#: The twelve ledger tables, which jobs over the full table set load, check and write.
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Feeds from tills, vendors and the delivery door, each read only by the jobs that need it.
+SCHEMAS |= {
+    "bill_times": _struct(("sale_id", _L), ("sold_at", T.TimestampType())),
+    "vendor_prices": _struct(("supplier_id", _L), ("product_id", _L), ("list_price", MONEY),
+                             ("preferred", T.BooleanType())),
+    "goods_receipts": _struct(("receipt_id", _L), ("order_detail_id", _L), ("received_date", _D),
+                              ("quantity", _I)),
+}
+
 # Primary key of each table; vendor-product links have none.
 PRIMARY_KEYS: dict[str, str] = {
     "products": "product_id",

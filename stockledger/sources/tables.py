@@ -24,6 +24,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: ``<name>.parquet`` as extracted, else ``<name>`` as the jobs write it."""
+    extracted = table_path(data_dir, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(extracted)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return extracted if fs.exists(hadoop_path) else f"{data_dir.rstrip('/')}/{name}"
+
+
 def _normalise(dtype: T.DataType) -> T.DataType:
     # Parquet stores UTC instants; they read back as the session's TIMESTAMP type.
     if isinstance(dtype, T.TimestampNTZType):
@@ -53,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Spark takes the stored schema from one file; :func:`check_files` looks at all of them.
     """
-    path = table_path(data_dir, name)
+    path = stored_path(spark, data_dir, name)
     check_schema(name, spark.read.parquet(path).schema)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 

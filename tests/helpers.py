@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-from stockledger.sources.schemas import TABLE_NAMES
+from stockledger.sources.schemas import SCHEMAS
 
 
 def norm_value(v):
@@ -28,7 +28,7 @@ def norm_rows(rows):
 def duck(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return con
 

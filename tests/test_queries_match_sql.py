@@ -2,14 +2,16 @@
 
 import pytest
 
-from stockledger.operators import changes, ids, inventory, ledger, patrons, purchasing, quality, reports
-from stockledger.operators import restock, sales
+from stockledger.operators import changes, deliveries, ids, inventory, ledger, masters, patrons, purchasing, quality
+from stockledger.operators import reports, restock, sales
 from stockledger.plans import analytics as A
 from stockledger.plans import changes as C
+from stockledger.plans import deliveries as D
 from stockledger.plans import ledger as L
 from stockledger.plans import quality as Q
 from stockledger.plans import reports as R
 from stockledger.plans import restock as P
+from stockledger.plans import rollover as Y
 from stockledger.plans import streams as S
 from stockledger.streaming import adjustments as stream_adj
 from stockledger.streaming import ledgers as stream_ledgers
@@ -80,6 +82,14 @@ CASES = [
     (A.patron_spend, patrons.PATRON_SPEND_SQL),
     (A.patron_cohort_retention, patrons.PATRON_COHORT_RETENTION_SQL),
     (A.patron_order_mismatch, patrons.PATRON_ORDER_MISMATCH_SQL),
+    (A.hourly_sales_profile, sales.HOURLY_SALES_PROFILE_SQL),
+    (C.rebuild_bill_totals, changes.REBUILD_BILL_TOTALS_SQL),
+    (C.purge_unused_masters, masters.PURGE_UNUSED_MASTERS_SQL),
+    (P.vendor_restock_orders, restock.VENDOR_RESTOCK_ORDERS_SQL),
+    (D.receive_goods, deliveries.RECEIVE_GOODS_SQL),
+    (D.vendor_lead_time, deliveries.VENDOR_LEAD_TIME_SQL),
+    (D.fifo_stock_valuation, deliveries.FIFO_STOCK_VALUATION_SQL),
+    (Y.year_end_rollover, Y.YEAR_END_ROLLOVER_SQL),
     (S.stream_stock_levels, stream_ledgers.STREAM_STOCK_LEVELS_SQL),
     (S.stream_low_stock_alerts, stream_ledgers.STREAM_LOW_STOCK_ALERTS_SQL),
     (S.stream_order_totals, stream_ledgers.STREAM_ORDER_TOTALS_SQL),
