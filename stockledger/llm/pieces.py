@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _NEVER = np.iinfo(np.int64).max
 _BORDER = 0x110000  # no character has this code
-_INDEX_CHARS = 400_000
+_INDEX_CHARS = 200_000
+_SPLIT_CHARS = 2_000_000
 _KEPT_WORDS = 500_000
 _SPACED = re.compile(r" *[^ ]+| +")
 
@@ -170,7 +171,20 @@ class PieceEncoder:
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each text as 32-bit integers; a null or empty text has none."""
+        """Ids of each text as 32-bit integers; a null or empty text has none.
+
+        Texts are split into words a group at a time, since split words take many times a text's memory.
+        """
+        encoded, group, size = [], [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text or "")
+            if size > _SPLIT_CHARS:
+                encoded += self._encode_group(group)
+                group, size = [], 0
+        return encoded + self._encode_group(group)
+
+    def _encode_group(self, texts: list[str | None]) -> list[bytes]:
         lines = [[self._split(line) for line in f" {text}".split("\n")] if text else [] for text in texts]
         new = {word for text in lines for line in text for word in line}.difference(self.words)
         if len(self.words) + len(new) > _KEPT_WORDS:

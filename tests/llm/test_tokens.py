@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from rows import ODD_TEXTS, documents, prose
 from stockledger.llm import token_counts, token_store
 from stockledger.llm.byte_pairs import encoder
+from stockledger.llm import pieces
 from stockledger.llm.pieces import encoded_and_restored, piece_codec
 
 TEXTS = [*ODD_TEXTS, "It's  two   spaces \t\n and\u3000wide\u00a0ones ", "x <|endoftext|> y", "日本語 123 ½ MERCHANTABILITY,",
@@ -86,3 +87,11 @@ def test_remembered_words_don_t_change_ids(byte_file):
     tokenizer = encoder(byte_file)
     first = tokenizer.encode_all(TEXTS)
     assert first == tokenizer.encode_all(TEXTS)
+
+
+def test_groups_of_texts_don_t_change_piece_ids(piece_file, monkeypatch):
+    model = pieces.PieceModel.load(piece_file)
+    whole = pieces.PieceEncoder(model).encode(TEXTS)
+    monkeypatch.setattr(pieces, "_SPLIT_CHARS", 5)
+    monkeypatch.setattr(pieces, "_INDEX_CHARS", 20)
+    assert pieces.PieceEncoder(model).encode(TEXTS) == whole
