@@ -82,6 +82,15 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
     return daily
 
 
+def stream_hourly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bill count and sales per clock hour kept current from streams of bills and of their times."""
+    out = output_dir(spark, "stream_hourly_sales", out_dir)
+    _run(sales.hourly_sales(spark, _stream(spark, data_dir, "bills", max_files_per_trigger),
+                            _stream(spark, data_dir, "bill_times", max_files_per_trigger), out, f"{out}/_checkpoint"))
+    return sales.current_hourly_sales(spark, out)
+
+
 def stream_sales_by_employee(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Line revenue per employee name kept current from a stream of bill lines."""

@@ -93,6 +93,37 @@ def current_sales_by_employee(spark: SparkSession, staff: DataFrame, out_dir: st
     return revenue_by_name(per, staff)
 
 
+def hourly_sales(spark: SparkSession, bill_stream: DataFrame, time_stream: DataFrame, out_dir: str, checkpoint: str,
+                 trigger: dict | None = None):
+    """Keep bill count and sales per UTC clock hour current as bills and their times arrive as two streams.
+
+    A bill counts once both its rows are there, whichever comes first. Each bill is matched twice: as one bill,
+    and as each of its distinct rows, which add their totals. Every match comes out once, so a micro-batch
+    logs only its own additions to the hours that it touches.
+    """
+    row = F.struct(F.lit(True).alias("is_row"), *BILL_COLUMNS[1:])
+    bill = F.struct(F.lit(False).alias("is_row"), *[F.lit(None).cast(SCHEMAS["bills"][c].dataType).alias(c)
+                                                    for c in BILL_COLUMNS[1:]])
+    counted = bill_stream.select("sale_id", F.inline(F.array(row, bill))).dropDuplicates()
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("sold_at") / 3600) * 3600)
+    paid = (time_stream.where(F.col("sold_at").isNotNull()).select("sale_id", hour.alias("sold_hour")).dropDuplicates())
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.groupBy("sold_hour").agg(F.count_if(~F.col("is_row")).alias("bills"),
+                                                wide(F.sum("total_amount")).alias("total_sales")),
+                    f"{out_dir}/hours", batch_id)
+
+    return start(counted.join(paid, "sale_id"), sink, checkpoint, output_mode="append", trigger=trigger)
+
+
+def current_hourly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Bills and sales per clock hour after every processed micro-batch."""
+    log = read_log(spark, f"{out_dir}/hours")
+    if log is None:
+        return spark.createDataFrame([], "sold_hour timestamp, bills long, total_sales decimal(38,2)")
+    return log.groupBy("sold_hour").agg(F.sum("bills").alias("bills"), wide(F.sum("total_sales")).alias("total_sales"))
+
+
 LINE_COLUMNS = tuple(SCHEMAS["bill_lines"].fieldNames())
 
 
@@ -125,3 +156,9 @@ STREAM_TIP_UPDATES_SQL = APPLY_TIP_UPDATES_SQL
 STREAM_DAILY_SALES_SQL = DAILY_SALES_SQL
 STREAM_SALES_BY_EMPLOYEE_SQL = SALES_BY_EMPLOYEE_SQL
 STREAM_LOAD_BILL_LINES_SQL = "SELECT DISTINCT * FROM bill_lines WHERE sale_detail_id IS NOT NULL"
+STREAM_HOURLY_SALES_SQL = """
+SELECT date_trunc('hour', t.sold_at) AS sold_hour, COUNT(DISTINCT b.sale_id) AS bills,
+       CAST(SUM(b.total_amount) AS DECIMAL(38,2)) AS total_sales
+FROM (SELECT DISTINCT * FROM bills) b JOIN (SELECT DISTINCT * FROM bill_times) t ON b.sale_id = t.sale_id
+WHERE t.sold_at IS NOT NULL GROUP BY 1
+"""

@@ -95,6 +95,7 @@ CASES = [
     (S.stream_order_totals, stream_ledgers.STREAM_ORDER_TOTALS_SQL),
     (S.stream_tip_updates, stream_sales.STREAM_TIP_UPDATES_SQL),
     (S.stream_daily_sales, stream_sales.STREAM_DAILY_SALES_SQL),
+    (S.stream_hourly_sales, stream_sales.STREAM_HOURLY_SALES_SQL),
     (S.stream_sales_by_employee, stream_sales.STREAM_SALES_BY_EMPLOYEE_SQL),
     (S.stream_load_bill_lines, stream_sales.STREAM_LOAD_BILL_LINES_SQL),
     (S.stream_adjustments_by_day, stream_adj.STREAM_ADJUSTMENTS_BY_DAY_SQL),
