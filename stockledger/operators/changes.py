@@ -105,11 +105,15 @@ def delete_bills(bills: DataFrame, lines: DataFrame, patron_orders: DataFrame,
                 .select(*BILL_COLUMNS,
                         F.when(F.col("blocked"), "blocked").otherwise("archived").alias("outcome")))
     archived = outcomes.where(F.col("outcome") == "archived").select(*BILL_COLUMNS)
-    archived_ids = status.where(~F.col("blocked")).select("sale_id")
+    return outcomes, without_archived(bills, archived, cutoff), archived
+
+
+def without_archived(bills: DataFrame, archived: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Bills without the archived ones; every other row stays exactly as it was."""
     in_request = F.coalesce(F.col("sale_date") < F.lit(cutoff), F.lit(False))
-    remaining = (bills.where(in_request).join(archived_ids, "sale_id", "left_anti")
+    remaining = (bills.where(in_request).join(archived.select("sale_id"), "sale_id", "left_anti")
                  .unionByName(bills.where(~in_request)))
-    return outcomes, remaining.select(*BILL_COLUMNS), archived
+    return remaining.select(*BILL_COLUMNS)
 
 
 def winning_tip_updates(updates: DataFrame) -> DataFrame:

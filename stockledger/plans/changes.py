@@ -29,13 +29,13 @@ def restrict_delete(spark: SparkSession, data_dir: str, cutoff: dt.date = OLD_BI
 
 def _delete(spark, data_dir, cutoff, out, archive_path):
     t = tables(spark, data_dir, "bills", "bill_lines", "patron_orders")
-    outcomes, remaining, archived = ops.delete_bills(t["bills"], t["bill_lines"], t["patron_orders"], cutoff)
+    outcomes, _, _ = ops.delete_bills(t["bills"], t["bill_lines"], t["patron_orders"], cutoff)
     outcomes = save(outcomes, f"{out}/delete_outcomes")
     archived = outcomes.where(F.col("outcome") == "archived").select(*ops.BILL_COLUMNS)
     existing = spark.read.parquet(archive_path) if archive_path else _empty_archive(spark)
     write_parquet_all([(ops.archive_sales(existing, archived), f"{out}/sales_archive", None),
                        (outcomes.where(F.col("outcome") == "blocked"), f"{out}/blocked_bills", None),
-                       (remaining, f"{out}/bills", None)])
+                       (ops.without_archived(t["bills"], archived, cutoff), f"{out}/bills", None)])
     return outcomes, spark.read.parquet(f"{out}/bills")
 
 
