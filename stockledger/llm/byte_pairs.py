@@ -2,6 +2,7 @@
 
 The tokenizer's split pattern never joins a word to what stands before its single leading space. Texts
 are therefore cut at such spaces, and a Python worker remembers the ids of the words that it has met.
+Before that, texts are split at the tokenizer's added tokens, which have ids of their own.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ def _byte_letters() -> dict[int, str]:
 
 
 class BytePairEncoder:
-    """Encodes texts to bytes: little-endian ids of two bytes if the vocabulary allows it, else of four."""
+    """Encodes texts to bytes: little-endian ids of two bytes if the vocabulary allows it, else of four.
+
+    Added tokens are found as they are written; their options for white space and whole words aren't used.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -38,6 +42,10 @@ class BytePairEncoder:
         self.letters = _byte_letters()
         self.tokens: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
+        self.added = {token.content: np.array([i], self.dtype).tobytes()
+                      for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def _merge(self, piece: str) -> bytes:
         """Ids of one match of the split pattern."""
@@ -54,7 +62,15 @@ class BytePairEncoder:
         return b"".join(found)
 
     def encode(self, text: str | None) -> bytes:
-        """All ids of a text, no special ones among them; none for null."""
+        """All ids of a text, none for null; nothing is put before or after them."""
+        between, *others = self.added_pattern.split(text or "")
+        found = [self._between(between)]
+        for token, between in zip(others[::2], others[1::2]):
+            found += self.added[token], self._between(between)
+        return b"".join(found)
+
+    def _between(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         if not text:
             return b""
         first, *others = text.split(" ")

@@ -15,7 +15,8 @@ from stockledger.llm.byte_pairs import encoder
 from stockledger.llm import pieces
 from stockledger.llm.pieces import encoded_and_restored, piece_codec
 
-TEXTS = [*ODD_TEXTS, "It's  two   spaces \t\n and\u3000wide\u00a0ones ", "x <|endoftext|> y", "日本語 123 ½ MERCHANTABILITY,",
+TEXTS = [*ODD_TEXTS, "It's  two   spaces \t\n and\u3000wide\u00a0ones ", "x <|endoftext|> y", "<|endoftext|><|endoftext|>a  <|endoftext|>  b<|endoftext|",
+         "日本語 123 ½ MERCHANTABILITY,",
          " lead", "tail ", "a\x1c b \x85 c", *[prose(i, 50, g) for i in range(8) for g in ("aa", "bb")]]
 
 
@@ -31,7 +32,6 @@ def piece_file():
 
 def library_ids(path, texts):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -83,6 +83,12 @@ def test_lengths_across_blocks_and_files(spark, scratch, monkeypatch):
     assert sorted(map(tuple, token_counts.document_lengths(spark, f"{scratch}/flat").collect())) == want
 
 
+def test_ids_equal_the_library_with_its_default_settings(byte_file):
+    tokenizer = encoder(byte_file)
+    got = [np.frombuffer(ids, tokenizer.dtype).tolist() for ids in tokenizer.encode_all(TEXTS)]
+    assert got == library_ids(byte_file, TEXTS)
+
+
 def test_remembered_words_don_t_change_ids(byte_file):
     tokenizer = encoder(byte_file)
     first = tokenizer.encode_all(TEXTS)
