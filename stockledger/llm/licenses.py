@@ -1,7 +1,8 @@
 """License notices in texts, by phrases and by an exact set-similarity join with notice templates.
 
-A text's lines are its blocks. A block meets a template if it holds at least the threshold's share of
-the template's distinct words. Template words are ordered by how often they occur in all texts, rarest
+A text's lines are its blocks, and so is every stretch of as many words as the template has that runs
+over a line's end, as notices are often wrapped. A block meets a template if it holds at least the
+threshold's share of the template's distinct words. Template words are ordered by how often they occur in all texts, rarest
 first. A block that meets the threshold must hold one of the template's first words (the prefix), have
 enough words (length), and have enough template words left after the first shared one (position); only
 the blocks that pass all three are compared.
@@ -40,7 +41,9 @@ class Templates:
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float):
         self.labels = [label for label, _ in templates]
-        self.sets = [np.unique(hash_words(text)) for _, text in templates]
+        in_order = [hash_words(text) for _, text in templates]
+        self.lengths = [len(own) for own in in_order]
+        self.sets = [np.unique(own) for own in in_order]
         self.words = np.unique(np.concatenate(self.sets))
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[self.words & np.uint64(0xFFFF)] = True
@@ -67,6 +70,17 @@ class Templates:
         real = self.words[place] == hashes[at]
         return at[real], self.rank[place[real]]
 
+    def share(self, own: np.ndarray, template: int) -> float:
+        """The template's containment in a block with these distinct ranks; 0 below the threshold."""
+        wanted, need = self.ordered[template], self.need[template]
+        if len(own) < need:
+            return 0.0
+        shared = np.isin(wanted, own, assume_unique=True)
+        first = int(shared.argmax())
+        if min(len(wanted) - first, len(own) - np.searchsorted(own, wanted[first])) < need:
+            return 0.0
+        return shared.sum() / len(wanted) if shared.sum() >= need else 0.0
+
     def matches(self, found: Words, hashes: np.ndarray) -> Iterator[tuple[int, str, float]]:
         """``(document, label, containment)`` of each block and template that meet the threshold."""
         at, rank = self.find(hashes)
@@ -77,16 +91,22 @@ class Templates:
         for i in np.unique(np.searchsorted(edges, np.flatnonzero(self.leading[rank]), "right") - 1):
             own = np.unique(rank[edges[i]:edges[i + 1]])
             for template in sorted({t for word in own.tolist() for t in self.prefixes.get(word, ())}):
-                wanted, need = self.ordered[template], self.need[template]
-                if len(own) < need:
-                    continue
-                first = np.flatnonzero(np.isin(wanted, own, assume_unique=True))[0]
-                rest = min(len(wanted) - first, len(own) - np.searchsorted(own, wanted[first]))
-                if rest < need:
-                    continue
-                shared = int(np.isin(wanted, own, assume_unique=True).sum())
-                if shared >= need:
-                    yield int(document[edges[i]]), self.labels[template], shared / len(wanted)
+                if share := self.share(own, template):
+                    yield int(document[edges[i]]), self.labels[template], share
+        ends = (found.heads + found.counts)[document]
+        for template, (wanted, need) in enumerate(zip(self.ordered, self.need)):
+            member = np.flatnonzero(np.isin(rank, wanted))
+            if len(member) < need:
+                continue
+            # A stretch may as well begin at a word of the template.
+            place, own = at[member], rank[member]
+            stop = np.searchsorted(place, np.minimum(place + self.lengths[template], ends[member]))
+            begin = np.arange(len(member))
+            leading = np.append(0, np.cumsum(np.isin(own, wanted[:len(wanted) - need + 1])))
+            wrapped = block[member] != block[member[stop - 1]]
+            for i in np.flatnonzero(wrapped & (stop - begin >= need) & (leading[stop] > leading[begin])):
+                if share := self.share(np.unique(own[i:stop[i]]), template):
+                    yield int(document[member[i]]), self.labels[template], share
 
 
 def _places(found: Words, hashes: np.ndarray, phrase: np.ndarray) -> np.ndarray:

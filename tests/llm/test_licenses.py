@@ -2,13 +2,22 @@
 
 import re
 
+import pyarrow as pa
+
 from rows import ODD_TEXTS, documents, prose
 from stockledger.llm import licenses
-
+from stockledger.llm.words import words
+
+WRAPPED = {
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+    " * This program is free software: you can redistribute it and/or modify\n"
+    " * it under the terms of the GNU General Public\n": "gpl",
+    "// Copyright. Permission is hereby granted, free\n// of charge, to any person\n\n// obtaining a copy of this software": "mit",
+}
 NOTICES = ["Released under the MIT License.", "MIT-license, mit LICENSE! Mit\nLicense", "summit license", "mit licenses",
            "GNU General  Public (License)", "Licensed under CC BY-NC 4.0.", "licensed under cc by nc",
            "This work is licensed under the GNU General Public License, version 3.\nApache License",
-           "apache\nlicense version 2.0 licensed under the", "Licensed beneath the Apache License, Version 2.0."]
+           *WRAPPED, "apache\nlicense version 2.0 licensed under the", "Licensed beneath the Apache License, Version 2.0."]
 
 
 def plain(text):
@@ -20,11 +29,12 @@ def plain(text):
         at = [i for i in range(len(words)) if words[i:i + len(own)] == own]
         places += at
         base |= {label} if at else set()
-    for line in low.split("\n"):
-        block = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line))
-        for label, notice in licenses.TEMPLATES:
-            wanted = set(re.findall(r"[a-z0-9]+", notice.lower()))
-            share = len(wanted & block) / len(wanted)
+    lines = [set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line)) for line in low.split("\n")]
+    for label, notice in licenses.TEMPLATES:
+        in_order = re.findall(r"[a-z0-9]+", notice.lower())
+        wanted, n = set(in_order), len(in_order)
+        for block in (*lines, *(words[i:i + n] for i in range(len(words)))):
+            share = len(wanted.intersection(block)) / len(wanted)
             if share >= 0.8:
                 labels.add(label)
                 score = max(score, share)
@@ -39,6 +49,12 @@ def test_notices_equal_plain_search(spark):
     assert [tuple(r.f) for r in rows] == [plain(t) for t in texts]
 
 
+def test_notices_wrapped_over_lines_are_found():
+    known = licenses.Templates(licenses.TEMPLATES, 0.8)
+    found, = words(pa.array([*WRAPPED, "Redistribution and use in source\nand binary forms"]))
+    assert {(i, label) for i, label, _ in known.matches(found, found.hashes())} == set(enumerate(WRAPPED.values()))
+
+
 def test_no_documents(spark):
     docs = documents(spark, []).limit(0)
     assert docs.select(licenses.license_notices(docs)).count() == 0
