@@ -67,13 +67,16 @@ def _count_contexts(order: int):
 
 def train(labelled: DataFrame, order: int = 3, documents: int = 1000, least: int = 16,
           seed: int = 7) -> LanguageModel:
-    """Fit the model on about ``documents`` whole texts of each language in ``(text, lang)``.
+    """Fit the model on about ``documents`` different whole texts of each language in ``(text, lang)``.
 
-    The texts are chosen by hash. Rows with a null text or language teach nothing. Contexts seen fewer
+    The texts are chosen by hash, and all texts of a language that has no more than that. Copies of a text
+    count once, however frequent it is. Rows with a null text or language teach nothing. Contexts seen fewer
     than ``least`` times in all languages together are left to the shorter ones.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    key = F.xxhash64("text", F.lit(seed))
+    sizes = {r["lang"]: r["n"] for r in labelled.select("lang", key.alias("key")).distinct()
+             .groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(256, np.int64), np.zeros((1, 1), np.int32),
@@ -81,8 +84,8 @@ def train(labelled: DataFrame, order: int = 3, documents: int = 1000, least: int
     share = F.lit(0.0)
     for language in languages:
         share = F.when(F.col("lang") == language, documents / sizes[language]).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    grams = (labelled.where(drawn < share)
+    drawn = F.pmod(key, F.lit(1 << 20)) / float(1 << 20)
+    grams = (labelled.where(drawn < share).distinct()
              .mapInArrow(_count_contexts(order), "lang string, length int, gram long, n long")
              .groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")).toPandas())
     return _build(grams, languages, order, least)

@@ -47,3 +47,12 @@ def test_without_labels_nothing_is_known(spark):
     docs = documents(spark, ["some text"])
     model = language.train(docs)
     assert docs.select(language.predict(F.col("text"), spark, model)["lang"]).first()[0] == language.UNKNOWN
+
+
+def test_copies_of_a_text_count_once(spark):
+    few, many = [prose(i, 80, "aa") for i in range(3)], [prose(i, 80, "bb") for i in range(8)]
+    once = language.train(documents(spark, few + many, ["aa"] * 3 + ["bb"] * 8), documents=8, least=4)
+    copied = language.train(documents(spark, few * 400 + many, ["aa"] * 1200 + ["bb"] * 8), documents=8, least=4)
+    assert np.array_equal(once.costs, copied.costs) and np.array_equal(once.steps, copied.steps)
+    bits, size = language.code_lengths(copied, pa.array(few))
+    assert (bits[:, 0] < 4 * size).all()
