@@ -5,6 +5,7 @@ scores come from an inverted index whose postings lie in blocks of items with si
 block keeps the largest impact of every term, so the sum over a passage's terms bounds the score of all
 its items, and only blocks whose bound reaches the threshold are scored exactly. Items that score are
 then verified: the passage must hold most word shingles of the item's question and of its answer.
+Short items have too few words for that. They are looked up by the hash of all their words in a row.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ class ItemIndex:
     """Inverted index of some benchmark items, with the term statistics of all of them."""
 
     def __init__(self, items: list[tuple[int, str]], frequencies: dict[int, int], total: int,
-                 mean_words: float, threshold: float):
+                 mean_words: float, threshold: float, least_words: int):
         self.ids = np.array([i for i, _ in items], np.int64)
         self.parts = [tuple(Part.of(x) for x in split_item(text)) for _, text in items]
         hashes = [hash_words(text) for _, text in items]
@@ -93,8 +94,15 @@ class ItemIndex:
         for own in hashes:
             term, n = np.unique(np.searchsorted(self.terms, own), return_counts=True)
             postings.append((term, idf[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(own) / mean_words))))
-        self.least = threshold * np.array([impact.sum() for _, impact in postings])
+        self.own_scores = np.array([impact.sum() for _, impact in postings])
+        self.least = threshold * self.own_scores
         order = np.argsort(self.least, kind="stable")
+        short = np.array([len(own) < least_words for own in hashes])
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i in np.flatnonzero(short).tolist():
+            n = len(hashes[i])
+            self.short.setdefault(n, {}).setdefault(int(shingles(hashes[i], n)[0]), []).append(i)
+        order = order[~short[order]]
         self.blocks = [self._block(order[i:i + BLOCK_ITEMS], postings) for i in range(0, len(order), BLOCK_ITEMS)]
         self.block_least = np.array([self.least[b.items].min() for b in self.blocks])
         self.block_max = np.zeros((len(self.terms), len(self.blocks)), np.float32)
@@ -109,18 +117,30 @@ class ItemIndex:
             impacts[np.searchsorted(terms, postings[i][0]), place] = postings[i][1]
         return Block(items, terms, impacts)
 
-    def search(self, found: Words) -> Iterator[tuple[int, int, float, np.ndarray]]:
+    def short_items(self, found: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(document, item)`` for each short item whose words stand in the document in one unbroken run."""
+        ends = found.heads + found.counts
+        for n, items in self.short.items():
+            keys, runs = np.sort(np.array(list(items), np.uint64)), shingles(hashes, n)
+            key = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+            at = np.flatnonzero(keys[key] == runs)
+            document = np.searchsorted(found.heads, at, "right") - 1
+            whole = at + n <= ends[document]
+            for pair in np.unique(document[whole] * len(keys) + key[at[whole]]).tolist():
+                for item in items[int(keys[pair % len(keys)])]:
+                    yield pair // len(keys), item
+
+    def search(self, found: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """``(document, item, score, passage)`` for each passage and item that reach the threshold.
 
         A text is cut into stretches at least as long as the longest item, and a passage is a stretch
         with the next one, so every item that a text repeats lies whole in one passage.
         """
-        hashes = found.hashes()
         at = np.flatnonzero(self.maybe[hashes & _FILTER_BITS])
         term = np.searchsorted(self.terms, hashes[at])
         real = self.terms[np.minimum(term, len(self.terms) - 1)] == hashes[at]
         at, term = at[real], term[real]
-        if not len(at):
+        if not len(at) or not self.blocks:
             return
         stretches = -(-found.counts // self.half)
         first = np.cumsum(stretches) - stretches
@@ -154,7 +174,10 @@ class ItemIndex:
         """The verified items of each text, with the best passage's figures."""
         out = [{} for _ in range(len(texts))]
         for found in words(texts):
-            for document, item, score, passage in self.search(found):
+            hashes = found.hashes()
+            for document, item in self.short_items(found, hashes):
+                out[found.first + document][item] = float(self.own_scores[item]), 1.0, 1.0
+            for document, item, score, passage in self.search(found, hashes):
                 question, answer = (part.overlap(passage) for part in self.parts[item])
                 own = out[found.first + document]
                 if min(question, answer) >= overlap and score > own.get(item, (0,))[0]:
@@ -180,13 +203,14 @@ def benchmark_leaks(text: Column, benchmark: DataFrame, threshold: float = 0.7,
 
     ``benchmark`` has ``item_id`` and ``text``. ``threshold`` is the least BM25 score as a share of the
     item's score against itself, ``overlap`` the least share of the question's and of the answer's
-    shingles. Items of fewer than ``least_words`` words, null ones included, prove no leak and are left
-    out. A benchmark of more than ``index_words`` words gets several indexes of about that size, and
+    shingles. Of an item of fewer than ``least_words`` words, the text must hold all words, question and
+    answer, in one unbroken run. Items of one word or none, null ones included, can't hold a question with
+    its answer and are left out. A benchmark of more than ``index_words`` words gets several indexes of about that size, and
     each text is searched in all of them in one pass.
     """
     items = (benchmark.select(F.col("item_id").cast("long"), "text")
              .mapInArrow(_terms, "item_id long, text string, words long, terms array<long>")
-             .where(F.col("words") >= least_words).where("item_id IS NOT NULL"))
+             .where("words >= 2 AND item_id IS NOT NULL"))
     total, size = items.agg(F.count(F.lit(1)), F.sum("words")).first()
     none = F.from_json(F.lit("[]"), FOUND)
     if not total:
@@ -199,8 +223,8 @@ def benchmark_leaks(text: Column, benchmark: DataFrame, threshold: float = 0.7,
         if texts:
             terms = own.select(F.explode("terms").alias("term")).distinct()
             known = {r["term"]: r["count"] for r in frequencies.join(terms, "term").collect()}
-            found.append(_search(text, context.broadcast(ItemIndex(texts, known, total, size / total, threshold)),
-                                 overlap))
+            found.append(_search(text, context.broadcast(ItemIndex(texts, known, total, size / total, threshold,
+                                                                     least_words)), overlap))
     return found[0] if len(found) == 1 else F.concat(*found)
 
 
