@@ -1,7 +1,7 @@
 """The stages one after the other on a small corpus with planted copies, junk and leaks."""
 
 import corpus_pipeline
-from rows import ODD_TEXTS, documents, prose
+from text_rows import ODD_TEXTS, documents, prose
 
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch):

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rows import ODD_TEXTS, documents, prose
+from text_rows import ODD_TEXTS, documents, prose
 from stockledger.llm.decontamination import ItemIndex, benchmark_leaks, split_item
 from stockledger.llm.words import hash_words
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rows import ODD_TEXTS, documents, prose
+from text_rows import ODD_TEXTS, documents, prose
 from stockledger.llm import importance
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from rows import ODD_TEXTS, documents, prose
+from text_rows import ODD_TEXTS, documents, prose
 from stockledger.llm import language
 
 

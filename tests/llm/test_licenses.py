@@ -4,7 +4,7 @@ import re
 
 import pyarrow as pa
 
-from rows import ODD_TEXTS, documents, prose
+from text_rows import ODD_TEXTS, documents, prose
 from stockledger.llm import licenses
 from stockledger.llm.words import words
 

@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rows import ODD_TEXTS, documents, prose
+from text_rows import ODD_TEXTS, documents, prose
 from stockledger.llm import token_counts, token_store
 from stockledger.llm.byte_pairs import encoder
 from stockledger.llm import pieces
