@@ -24,6 +24,7 @@ from stockledger.llm.storage import keep
 WIDTH = 8
 #: Conversation ids are joined to lists of at most about this many before lists are hashed.
 LIST_SPAN = 4096
+ORDER_CHARS = 64
 
 _TURNS = [f"t{i}" for i in range(WIDTH)]
 
@@ -31,14 +32,16 @@ _TURNS = [f"t{i}" for i in range(WIDTH)]
 def number_turns(conversations: DataFrame) -> DataFrame:
     """``conv_id, place, a, b, bytes`` of each turn: its place from 1, two hashes and its text's length.
 
-    Turns are ordered by ``turn``, null first, and equal ones by their hashes. A null role or text is empty.
-    Turns without a ``conv_id`` belong to no conversation and are left out. Texts aren't shuffled.
+    Turns are ordered by ``turn``, null first, then by role and the text's beginning, then by hashes. A null role or
+    text is empty. Turns without a ``conv_id`` belong to no conversation and are left out. Only a text's first
+    ``ORDER_CHARS`` characters are shuffled, to order turns of the same number; the hashes cover all of it.
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     slim = (conversations.where("conv_id IS NOT NULL")
-            .select("conv_id", "turn", F.xxhash64(F.lit(0), role, text).alias("a"),
+            .select("conv_id", "turn", role.alias("role"), F.left(text, F.lit(ORDER_CHARS)).alias("begin"),
+                    F.xxhash64(F.lit(0), role, text).alias("a"),
                     F.xxhash64(F.lit(1), text, role).alias("b"), F.octet_length(text).cast("long").alias("bytes")))
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "a", "b")
+    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "begin", "a", "b")
     return slim.select("conv_id", F.row_number().over(order).cast("long").alias("place"), "a", "b", "bytes")
 
 
