@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm import host_reputation, importance, language, licenses, simhash, token_store, vector_search
+from stockledger.llm import (collocations, host_reputation, importance, language, licenses, personal_data, simhash,
+                             token_store, vector_search)
 from stockledger.llm.decontamination import benchmark_leaks
 from stockledger.llm.pieces import encoded_and_restored
 from stockledger.session import run_dir
@@ -121,3 +122,22 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     leaks = benchmark_leaks(F.col("text"), _read(spark, data_dir, "benchmark"))
     return (_read(spark, data_dir, "documents").select("doc_id", F.explode(leaks).alias("leak"))
             .select("doc_id", "leak.*"))
+
+
+def _joined(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in each document: how many of each plain kind, a digest of those, and all of them."""
+    kinds = personal_data.PLAIN_KINDS
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    plain = F.filter("found", lambda s: s["kind"].isin(*kinds))
+    return (_read(spark, data_dir, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+            .select("doc_id", *counts, F.sha2(_joined(plain), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans")))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_read(spark, data_dir, "documents"))
