@@ -132,7 +132,8 @@ def _joined(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of personal data in each document: how many of each plain kind, a digest of those, and all of them."""
     kinds = personal_data.PLAIN_KINDS
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    places = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(places) - F.size(F.array_remove(places, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     plain = F.filter("found", lambda s: s["kind"].isin(*kinds))
     return (_read(spark, data_dir, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
             .select("doc_id", *counts, F.sha2(_joined(plain), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans")))
