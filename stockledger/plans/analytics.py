@@ -14,7 +14,7 @@ def sales_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """One wide row per bill line, written partitioned by month of the bill date."""
     t = tables(spark, data_dir, "bill_lines", "bills", "drinks", "staff")
     facts = sales.sales_fact_table(t["bill_lines"], t["bills"], t["drinks"], t["staff"])
-    path = f"{output_dir(spark, 'sales_fact_table', out_dir)}/sales_facts"
+    path = f"{output_dir(spark, 'sales_fact_table', out_dir, data_dir)}/sales_facts"
     written = save(facts.withColumn("sale_month", month_of("sale_date")), path, partition_by=["sale_month"])
     return written.select(*facts.columns)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.session import run_dir
-from stockledger.sources.tables import read_table, read_tables, write_parquet
+from stockledger.sources.tables import keep_apart, read_table, read_tables, write_parquet
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -16,8 +16,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
+def output_dir(spark: SparkSession, job: str, out_dir: str | None, data_dir: str) -> str:
+    """Where a job writes: the folder given, unless that would replace tables it reads, or a fresh one."""
+    if not out_dir:
+        return run_dir(spark, job)
+    keep_apart(spark, out_dir, data_dir)
+    return out_dir.rstrip("/")
 
 
 def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

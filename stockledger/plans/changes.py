@@ -46,7 +46,7 @@ def delete_old_bills(spark: SparkSession, data_dir: str, cutoff: dt.date = OLD_B
     Writes the bills without the archived rows, the archive (upserted by ``sale_id`` into the
     archive at ``archive_path`` when given) and the blocked report to a new folder.
     """
-    out = output_dir(spark, "delete_old_bills", out_dir)
+    out = output_dir(spark, "delete_old_bills", out_dir, data_dir)
     outcomes, _ = _delete(spark, data_dir, cutoff, out, archive_path)
     return outcomes
 
@@ -54,7 +54,7 @@ def delete_old_bills(spark: SparkSession, data_dir: str, cutoff: dt.date = OLD_B
 def archive_and_report(spark: SparkSession, data_dir: str, cutoff: dt.date = OLD_BILL_CUTOFF,
                        out_dir: str | None = None) -> DataFrame:
     """Month-end: archive old unreferenced bills, then rebuild the daily report from what remains."""
-    out = output_dir(spark, "archive_and_report", out_dir)
+    out = output_dir(spark, "archive_and_report", out_dir, data_dir)
     _, remaining = _delete(spark, data_dir, cutoff, out, None)
     return save(daily_sales(remaining), f"{out}/daily_sales")
 
@@ -63,12 +63,12 @@ def apply_tip_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the tip change feed into bills and write the merged bills snapshot."""
     t = tables(spark, data_dir, "bills", "tip_updates")
     merged = ops.apply_tip_updates(t["bills"], t["tip_updates"])
-    return save(merged, f"{output_dir(spark, 'apply_tip_updates', out_dir)}/bills")
+    return save(merged, f"{output_dir(spark, 'apply_tip_updates', out_dir, data_dir)}/bills")
 
 
 def dedupe_bills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse repeated bills; write clean bills and quarantine ids whose copies disagree."""
-    out = output_dir(spark, "dedupe_bills", out_dir)
+    out = output_dir(spark, "dedupe_bills", out_dir, data_dir)
     flagged = save(ops.dedupe_bills(table(spark, data_dir, "bills")), f"{out}/flagged")
     save(flagged.where(~F.col("conflict")).drop("conflict"), f"{out}/bills")
     save(flagged.where(F.col("conflict")).drop("conflict"), f"{out}/quarantine")
@@ -77,13 +77,13 @@ def dedupe_bills(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def dedupe_bill_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove replayed bill lines and write the de-duplicated lines."""
-    out = output_dir(spark, "dedupe_bill_lines", out_dir)
+    out = output_dir(spark, "dedupe_bill_lines", out_dir, data_dir)
     return save(ops.dedupe_bill_lines(table(spark, data_dir, "bill_lines")), f"{out}/bill_lines")
 
 
 def quarantine_bill_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split bill lines into clean lines and quarantined lines with their first failed rule."""
-    out = output_dir(spark, "quarantine_bill_lines", out_dir)
+    out = output_dir(spark, "quarantine_bill_lines", out_dir, data_dir)
     t = tables(spark, data_dir, "bill_lines", "bills", "drinks", "staff")
     checked = save(ops.quarantine_bill_lines(t["bill_lines"], t["bills"], t["drinks"], t["staff"]),
                    f"{out}/checked")
@@ -113,7 +113,7 @@ def rebuild_bill_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     """Correct every bill's subtotal and total from its lines and write the bills snapshot."""
     t = tables(spark, data_dir, "bills", "bill_lines")
     corrected = ops.rebuild_bill_totals(t["bills"], t["bill_lines"])
-    return save(corrected, f"{output_dir(spark, 'rebuild_bill_totals', out_dir)}/bills")
+    return save(corrected, f"{output_dir(spark, 'rebuild_bill_totals', out_dir, data_dir)}/bills")
 
 
 def purge_unused_masters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def purge_unused_masters(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The four tables are written without the deleted rows.
     """
-    out = output_dir(spark, "purge_unused_masters", out_dir)
+    out = output_dir(spark, "purge_unused_masters", out_dir, data_dir)
     t = tables(spark, data_dir, *masters.MASTERS, "supplier_products", "recipes", "bill_lines", "stock_adjustments",
                "purchase_lines")
     outcomes = save(masters.master_references(t), f"{out}/outcomes")

@@ -31,7 +31,7 @@ def receive_goods(spark: SparkSession, data_dir: str, out_dir: str | None = None
     With the same ``out_dir``, later batches of receipts add to those posted before, and a receipt that comes
     again changes nothing. The products are written with the new stock.
     """
-    out = output_dir(spark, "receive_goods", out_dir)
+    out = output_dir(spark, "receive_goods", out_dir, data_dir)
     t = tables(spark, data_dir, "products", "purchase_lines", "goods_receipts")
     posted = post_receipts(spark, f"{out}/posted_receipts", t["goods_receipts"])
     received = save(ops.receive_goods(t["products"], t["purchase_lines"], posted), f"{out}/received")

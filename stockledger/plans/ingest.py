@@ -32,7 +32,7 @@ from stockledger.operators.changes import apply_defaults
 from stockledger.operators.ids import assign_ids
 from stockledger.plans import incremental
 from stockledger.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS
-from stockledger.sources.tables import read_table, table_path
+from stockledger.sources.tables import read_table, stored_path
 
 # Tables in an order where every parent comes before its children.
 PARENTS_FIRST = ("products", "drinks", "staff", "bills", "purchase_orders", "supplier_products",
@@ -111,7 +111,7 @@ def append_staged(spark: SparkSession, target: str, staged: Mapping[str, str], o
         for status in fs.listStatus(folder):
             file = status.getPath().getName()
             if file.endswith(".parquet"):
-                incremental.move(spark, f"{copy}/{file}", f"{table_path(target, name)}/{file}")
+                incremental.move(spark, f"{copy}/{file}", f"{stored_path(spark, target, name)}/{file}")
 
 
 def _stores(target: str) -> tuple[str, str]:

@@ -27,7 +27,7 @@ def close_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                 .join(closing.select("product_id", F.col("quantity").alias("_q")), "product_id")
                 .withColumnRenamed("_q", "quantity")
                 .select(*t["products"].columns))
-    written = save(snapshot, f"{output_dir(spark, 'close_stock', out_dir)}/products")
+    written = save(snapshot, f"{output_dir(spark, 'close_stock', out_dir, data_dir)}/products")
     return written.select("product_id", "name", "quantity")
 
 
@@ -41,7 +41,7 @@ def close_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Post all purchase lines to their orders' stored totals; write the new orders snapshot."""
     t = tables(spark, data_dir, "purchase_orders", "purchase_lines")
     closed = ops.close_order_totals(t["purchase_orders"], t["purchase_lines"])
-    return save(closed, f"{output_dir(spark, 'close_order_totals', out_dir)}/purchase_orders")
+    return save(closed, f"{output_dir(spark, 'close_order_totals', out_dir, data_dir)}/purchase_orders")
 
 
 def close_order_totals_as_written(spark: SparkSession, data_dir: str) -> DataFrame:

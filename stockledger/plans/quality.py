@@ -40,7 +40,7 @@ def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every rule, write the violations, and split each table into clean and quarantined rows."""
-    out = output_dir(spark, "validate_tables", out_dir)
+    out = output_dir(spark, "validate_tables", out_dir, data_dir)
     t = _all(spark, data_dir)
     violations = save(ops.all_violations(t), f"{out}/violations")
     writes = []
@@ -71,7 +71,7 @@ def load_typed_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     A stored file whose columns or types differ from the declaration is an error. Every row
     is kept. Returns the row count of each written table.
     """
-    out = output_dir(spark, "load_typed_tables", out_dir)
+    out = output_dir(spark, "load_typed_tables", out_dir, data_dir)
     for name in TABLE_NAMES:
         check_files(spark, name, stored_path(spark, data_dir, name))
     typed = {name: normalise_enums(name, df) for name, df in _all(spark, data_dir).items()}
@@ -80,8 +80,5 @@ def load_typed_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the full set of typed tables, one folder each, replacing earlier output there."""
-    out = output_dir(spark, "write_tables", out_dir)
-    if any(out.rstrip("/") == stored_path(spark, data_dir, n) for n in TABLE_NAMES) \
-            or out.rstrip("/") == data_dir.rstrip("/"):
-        raise ValueError("refusing to write onto the input folder")
+    out = output_dir(spark, "write_tables", out_dir, data_dir)
     return _row_counts(spark, write_table_set(_all(spark, data_dir), out))

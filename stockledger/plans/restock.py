@@ -43,7 +43,7 @@ def restock_orders(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The orders with the new ones are written to ``<out_dir>/purchase_orders``.
     """
-    out = output_dir(spark, "restock_orders", out_dir)
+    out = output_dir(spark, "restock_orders", out_dir, data_dir)
     t, plan = _plan(spark, data_dir)
     headers = save(ops.restock_orders(plan), f"{out}/headers")
     _append(t["purchase_orders"], headers, f"{out}/purchase_orders")
@@ -56,7 +56,7 @@ def restock_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     The lines with the new ones are written to ``<out_dir>/purchase_lines``. An order's value is in its
     header already, so these lines aren't posted to it.
     """
-    out = output_dir(spark, "restock_order_lines", out_dir)
+    out = output_dir(spark, "restock_order_lines", out_dir, data_dir)
     t, plan = _plan(spark, data_dir)
     lines = save(ops.restock_order_lines(plan), f"{out}/lines")
     _append(t["purchase_lines"], lines, f"{out}/purchase_lines")
@@ -68,7 +68,7 @@ def vendor_restock_orders(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     The purchase tables are written with the new orders and lines; an order's value is in its header.
     """
-    out = output_dir(spark, "vendor_restock_orders", out_dir)
+    out = output_dir(spark, "vendor_restock_orders", out_dir, data_dir)
     t = tables(spark, data_dir, "products", "vendor_prices", "purchase_orders", "purchase_lines")
     plan = save(ops.vendor_restock_orders(t["products"], t["vendor_prices"], t["purchase_orders"], t["purchase_lines"]),
                 f"{out}/plan")
@@ -115,7 +115,7 @@ def restock_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
     Appends the headers and lines to the purchase tables and writes the new products table,
     each to a new folder. The order value is counted once.
     """
-    out = output_dir(spark, "restock_inventory", out_dir)
+    out = output_dir(spark, "restock_inventory", out_dir, data_dir)
     t, plan = _plan(spark, data_dir)
     return _write_restock(spark, t, plan, t["products"], out)
 
@@ -126,7 +126,7 @@ def nightly_close(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Ids are ranked by product id above the existing maxima, so a rerun on the same input
     gives the same ids. Every state is written to a new folder.
     """
-    out = output_dir(spark, "nightly_close", out_dir)
+    out = output_dir(spark, "nightly_close", out_dir, data_dir)
     t = tables(spark, data_dir, "products", "recipes", "bill_lines", "stock_adjustments",
                "supplier_products", "purchase_orders", "purchase_lines")
     closing = ledger.close_stock(t["products"], t["recipes"], t["bill_lines"], t["stock_adjustments"])

@@ -69,7 +69,7 @@ def close_year(spark: SparkSession, data_dir: str, year: int, out_dir: str) -> D
 def year_end_rollover(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       years: Sequence[int] = YEARS) -> DataFrame:
     """Close several years in turn, each from what the one before wrote; returns all balances."""
-    out = output_dir(spark, "year_end_rollover", out_dir)
+    out = output_dir(spark, "year_end_rollover", out_dir, data_dir)
     balances = []
     for year in years:
         balances.append(close_year(spark, data_dir, year, f"{out}/{year}"))

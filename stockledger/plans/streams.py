@@ -16,7 +16,7 @@ from stockledger.streaming.sources import stream_location, table_stream
 
 
 def _stream(spark, data_dir, name, max_files):
-    return table_stream(spark, stream_location(data_dir, name), name, max_files)
+    return table_stream(spark, stream_location(spark, data_dir, name), name, max_files)
 
 
 def _run(query) -> None:
@@ -28,7 +28,7 @@ def _run(query) -> None:
 def stream_stock_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Product stock kept current from streams of bill lines and adjustments."""
-    out = output_dir(spark, "stream_stock_levels", out_dir)
+    out = output_dir(spark, "stream_stock_levels", out_dir, data_dir)
     t = tables(spark, data_dir, "products", "recipes")
     _run(ledgers.stock_levels(spark, t["products"], t["recipes"],
                               _stream(spark, data_dir, "bill_lines", max_files_per_trigger),
@@ -41,7 +41,7 @@ def stream_low_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming stock with alert events on entering or leaving the below-36 state; returns the
     products currently in alert."""
-    out = output_dir(spark, "stream_low_stock_alerts", out_dir)
+    out = output_dir(spark, "stream_low_stock_alerts", out_dir, data_dir)
     t = tables(spark, data_dir, "products", "recipes")
     _run(ledgers.stock_levels(spark, t["products"], t["recipes"],
                               _stream(spark, data_dir, "bill_lines", max_files_per_trigger),
@@ -53,7 +53,7 @@ def stream_low_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Purchase order totals kept current from a stream of order lines."""
-    out = output_dir(spark, "stream_order_totals", out_dir)
+    out = output_dir(spark, "stream_order_totals", out_dir, data_dir)
     orders = tables(spark, data_dir, "purchase_orders")["purchase_orders"]
     _run(ledgers.order_totals(spark, orders, _stream(spark, data_dir, "purchase_lines", max_files_per_trigger),
                               out, f"{out}/_checkpoint"))
@@ -63,7 +63,7 @@ def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_tip_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Bills snapshot kept current from the streamed tip change feed."""
-    out = output_dir(spark, "stream_tip_updates", out_dir)
+    out = output_dir(spark, "stream_tip_updates", out_dir, data_dir)
     bills = tables(spark, data_dir, "bills")["bills"]
     _run(sales.tip_merge(spark, bills, _stream(spark, data_dir, "tip_updates", max_files_per_trigger),
                          out, f"{out}/_checkpoint"))
@@ -73,7 +73,7 @@ def stream_tip_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily sales (and the monthly report alongside) kept current from a stream of bills."""
-    out = output_dir(spark, "stream_daily_sales", out_dir)
+    out = output_dir(spark, "stream_daily_sales", out_dir, data_dir)
     _run(sales.daily_sales(spark, _stream(spark, data_dir, "bills", max_files_per_trigger),
                            out, f"{out}/_checkpoint"))
     daily = sales.current_daily_sales(spark, out)
@@ -85,7 +85,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_hourly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Bill count and sales per clock hour kept current from streams of bills and of their times."""
-    out = output_dir(spark, "stream_hourly_sales", out_dir)
+    out = output_dir(spark, "stream_hourly_sales", out_dir, data_dir)
     _run(sales.hourly_sales(spark, _stream(spark, data_dir, "bills", max_files_per_trigger),
                             _stream(spark, data_dir, "bill_times", max_files_per_trigger), out, f"{out}/_checkpoint"))
     return sales.current_hourly_sales(spark, out)
@@ -94,7 +94,7 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_sales_by_employee(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Line revenue per employee name kept current from a stream of bill lines."""
-    out = output_dir(spark, "stream_sales_by_employee", out_dir)
+    out = output_dir(spark, "stream_sales_by_employee", out_dir, data_dir)
     t = tables(spark, data_dir, "bills", "staff")
     _run(sales.employee_revenue(spark, t["bills"], t["staff"],
                                 _stream(spark, data_dir, "bill_lines", max_files_per_trigger),
@@ -105,7 +105,7 @@ def stream_sales_by_employee(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_load_bill_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Bill line files loaded exactly once into the typed lines table."""
-    out = output_dir(spark, "stream_load_bill_lines", out_dir)
+    out = output_dir(spark, "stream_load_bill_lines", out_dir, data_dir)
     _run(sales.load_bill_lines(spark, _stream(spark, data_dir, "bill_lines", max_files_per_trigger),
                                out, f"{out}/_checkpoint"))
     return sales.loaded_bill_lines(spark, out)
@@ -114,7 +114,7 @@ def stream_load_bill_lines(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_adjustments_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Adjustment count and net change per adjustment date, late rows included."""
-    out = output_dir(spark, "stream_adjustments_by_day", out_dir)
+    out = output_dir(spark, "stream_adjustments_by_day", out_dir, data_dir)
     _run(adjustments.adjustments_by_day(spark, _stream(spark, data_dir, "stock_adjustments", max_files_per_trigger),
                                         out, f"{out}/_checkpoint"))
     per_day = adjustments.current_adjustments_by_day(spark, out)
@@ -126,7 +126,7 @@ def stream_adjustments_by_day(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_hourly_shrinkage_watermarked(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Closed arrival hours of theft and spill losses, with bounded streaming state."""
-    out = output_dir(spark, "stream_hourly_shrinkage_watermarked", out_dir)
+    out = output_dir(spark, "stream_hourly_shrinkage_watermarked", out_dir, data_dir)
     _run(adjustments.hourly_shrinkage(_stream(spark, data_dir, "stock_adjustments", max_files_per_trigger),
                                       f"{out}/hourly", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/hourly")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -79,6 +80,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def input_files(df: DataFrame) -> set[str]:
+    """The files that ``df`` reads, spelled as :func:`qualified` spells paths; Spark reports them as encoded URLs."""
+    found = [unquote(file).rpartition("/") for file in df.inputFiles()]
+    folders = {folder: qualified(df.sparkSession, folder) for folder in {folder for folder, _, _ in found}}
+    return {f"{folders[folder]}/{name}" for folder, _, name in found}
+
+
+def keep_apart(spark: SparkSession, out_dir: str, data_dir: str) -> None:
+    """Refuse an output folder in which a job would replace the tables of its data folder."""
+    out, data = qualified(spark, out_dir), qualified(spark, data_dir)
+    tables = {name + ending for name in SCHEMAS for ending in ("", ".parquet")}
+    if out == data or any(inner.startswith(f"{outer}/") and inner[len(outer) + 1:].split("/")[0] in tables
+                          for inner, outer in ((out, data), (data, out))):
+        raise ValueError(f"refusing to write into the tables of {data_dir}")
+
+
 def write_tables(tables: Mapping[str, DataFrame], target: str,
                  partition_by: Mapping[str, list[str]] | None = None) -> dict[str, str]:
     """Write each table to its own folder under ``target``, replacing earlier output there.
@@ -86,19 +103,28 @@ def write_tables(tables: Mapping[str, DataFrame], target: str,
     Writing onto a path that one of the tables reads is refused: an overwrite would delete
     the input while it is still being read.
     """
-    for df in tables.values():
-        outputs = [f"{qualified(df.sparkSession, f'{target}/{name}')}/" for name in tables]
-        root = qualified(df.sparkSession, target)
-        for file in (qualified(df.sparkSession, f) for f in df.inputFiles()):
-            if file.rpartition("/")[0] == root or f"{file}/".startswith(tuple(outputs)):
-                raise ValueError(f"refusing to write onto the input {file}")
     written = {name: f"{target.rstrip('/')}/{name}" for name in tables}
+    for df in tables.values():
+        root, files = qualified(df.sparkSession, target), input_files(df)
+        for path in written.values():
+            refuse_inputs(df.sparkSession, files, path)
+        if any(file.rpartition("/")[0] == root for file in files):
+            raise ValueError(f"refusing to write into the input {target}")
     write_parquet_all([(df, written[name], (partition_by or {}).get(name)) for name, df in tables.items()])
     return written
 
 
+def refuse_inputs(spark: SparkSession, files: Iterable[str], path: str) -> None:
+    """Raise ValueError if replacing ``path`` would delete one of ``files``."""
+    target = f"{qualified(spark, path)}/"
+    for file in files:
+        if f"{file}/".startswith(target):
+            raise ValueError(f"refusing to write onto the input {file}")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing earlier output there."""
+    """Write ``df`` as Parquet at ``path``, replacing earlier output there but never what ``df`` reads."""
+    refuse_inputs(df.sparkSession, input_files(df), path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.sources.schemas import SCHEMAS
+from stockledger.sources.tables import stored_path
 
 
-def stream_location(data_dir: str, name: str) -> str:
-    """Stream location of a table under a data folder: its Parquet file or folder of files."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table's files arrive: the folder or file that batch reads find.
+
+    A stream takes a folder or a pattern, so a table stored as one file becomes a pattern that only it matches.
+    """
+    path = stored_path(spark, data_dir, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path if fs.getFileStatus(hadoop_path).isDirectory() else f"{path[:-1]}[{path[-1]}]"
 
 
 def table_stream(spark: SparkSession, location: str, table: str,
