@@ -11,6 +11,7 @@ from stockledger.functions import enum_label
 from stockledger.operators import quality as ops
 from stockledger.plans.base import output_dir, save, tables
 from stockledger.sources.schemas import ENUMS, TABLE_NAMES
+from stockledger.sources.text import FAULT_COLUMNS, read_text_table
 from stockledger.sources.tables import check_files, stored_path, write_parquet_all, write_tables as write_table_set
 
 
@@ -82,3 +83,14 @@ def write_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Save the full set of typed tables, one folder each, replacing earlier output there."""
     out = output_dir(spark, "write_tables", out_dir, data_dir)
     return _row_counts(spark, write_table_set(_all(spark, data_dir), out))
+
+
+def load_text_extracts(spark: SparkSession, path: str, table: str, out_dir: str, **options) -> DataFrame:
+    """Load a table from text files: sound rows to ``<out_dir>/<table>``, faulty ones to ``<out_dir>/quarantine``.
+
+    Returns every row with its fault, if any; see :mod:`stockledger.sources.text`.
+    """
+    read = save(read_text_table(spark, path, table, **options), f"{out_dir}/read")
+    save(read.where("reason IS NULL").drop(*FAULT_COLUMNS), f"{out_dir}/{table}")
+    save(read.where("reason IS NOT NULL"), f"{out_dir}/quarantine")
+    return read
