@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from stockledger.operators import changes as ops, masters
 from stockledger.operators.ids import assign_ids
 from stockledger.operators.reports import daily_sales
+from stockledger.plans import requests
 from stockledger.plans.base import output_dir, save, table, tables
 from stockledger.sources.schemas import SCHEMAS
 from stockledger.sources.tables import write_parquet_all
@@ -128,3 +131,25 @@ def purge_unused_masters(spark: SparkSession, data_dir: str, out_dir: str | None
     write_parquet_all([(masters.without_deleted(name, t[name], outcomes), f"{out}/{name}", None)
                        for name in masters.MASTERS])
     return outcomes
+
+
+def delete_requested_rows(spark: SparkSession, data_dir: str, requested: Mapping[str, DataFrame],
+                          out_dir: str | None = None) -> DataFrame:
+    """Carry out one delete request over several tables; returns ``table_name, id, kept_refs, outcome`` per requested id.
+
+    Writes all tables that take part without the deleted rows, and copies of deleted bills to ``sales_archive``.
+    """
+    out = output_dir(spark, "delete_requested_rows", out_dir, data_dir)
+    names = {name for edge in requests.REFERENCES for name in (edge[0], edge[2])}
+    t = tables(spark, data_dir, *sorted(names | set(requested)))
+    outcomes = requests.settle_requests(t, requested, f"{out}/requests")
+    for name, rows in t.items():
+        left = requests.without_deleted(rows, requests.KEYS[name], outcomes[name]) if name in outcomes else rows
+        save(left, f"{out}/{name}")
+    if "bills" in outcomes:
+        gone = outcomes["bills"].where("kept_refs = 0").select(F.col("id").alias("sale_id"))
+        save(t["bills"].distinct().join(gone, "sale_id", "left_semi"), f"{out}/sales_archive")
+    return reduce(DataFrame.union, (
+        found.select(F.lit(name).alias("table_name"), "id", "kept_refs",
+                     F.when(F.col("kept_refs") == 0, "deleted").otherwise("blocked").alias("outcome"))
+        for name, found in outcomes.items()))
