@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 #: The split pattern of the byte-level vocabulary.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_KEPT_WORDS = 1_500_000
+#: Words whose ids a Python worker remembers, of about 150 bytes each.
+KEPT_WORDS = 1_500_000
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -35,7 +36,8 @@ class BytePairEncoder:
     Added tokens are found as they are written; their options for white space and whole words aren't used.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
@@ -78,7 +80,7 @@ class BytePairEncoder:
         if first != first.strip() or not first or any(not w or w != w.strip() for w in new):
             first, *others = _BORDER.split(text)  # some spaces stand next to other white space
             return b"".join(map(self._plain, (first, *others)))
-        if len(self.tokens) + len(self.tails) > _KEPT_WORDS:
+        if len(self.tokens) + len(self.tails) > self.kept_words:
             self.tokens, self.tails = {}, {}
             new = set(others)
         for word in new:
@@ -89,12 +91,12 @@ class BytePairEncoder:
         return [self.encode(text) for text in texts]
 
 
-_encoders: dict[str, BytePairEncoder] = {}
+_encoders: dict[tuple[str, int], BytePairEncoder] = {}
 
 
-def encoder(path: str) -> BytePairEncoder:
+def encoder(path: str, kept_words: int = KEPT_WORDS) -> BytePairEncoder:
     """This Python worker's encoder for a tokenizer file that every machine has."""
-    if path not in _encoders:
+    if (path, kept_words) not in _encoders:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _encoders[path] = BytePairEncoder(path)
-    return _encoders[path]
+        _encoders[path, kept_words] = BytePairEncoder(path, kept_words)
+    return _encoders[path, kept_words]

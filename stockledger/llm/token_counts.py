@@ -14,12 +14,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockledger.llm.byte_pairs import encoder
 from stockledger.llm.storage import keep
 
 BLOCK_TOKENS = 1 << 20
+#: Ends a document in files of two-byte ids. Vocabularies of fewer tokens have no such id, so no text holds it.
+END_ID = 65535
+#: Workers go on to read the files, so they remember fewer words than those that only encode.
+KEPT_WORDS = 300_000
 _BLOCKS = "file string, block int, tokens long, ends array<long>"
 
 
+def write_flat_tokens(docs: DataFrame, path: str, tokenizer_path: str) -> None:
+    """Write each text's two-byte ids and then END_ID, without anything else between them; a null text has no ids.
+
+    The text writer puts raw bytes as they are, and its line separator serves as the end id. In Latin-1
+    each character of the separator is one byte.
+    """
+    def ids(texts: pa.Array) -> pa.Array:
+        return pa.array(encoder(tokenizer_path, KEPT_WORDS).encode_all(texts.to_pylist()), pa.binary())
+
+    (docs.select(F.arrow_udf(ids, "binary")(F.col("text")).cast("string").alias("value"))
+     .write.options(lineSep=END_ID.to_bytes(2, "little").decode("latin-1"), encoding="ISO-8859-1").text(path))
+
+
 def _find_ends(end_id: int, width: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,6 +1,7 @@
 """Token ids, their stores and their counts against the tokenizers' own results."""
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -45,7 +46,7 @@ def test_stored_tokens_equal_the_library(spark, byte_file, scratch):
     assert sorted(map(tuple, token_store.layout(spark, path).collect())) == [
         (i, start[i], len(ids), zlib.crc32(np.array(ids, "<u4"))) for i, ids in enumerate(want)]
     some = token_store.read_tokens(spark, path, [3, 12])
-    assert "PushedFilters: [In(doc_id, [12,3])]" in some._jdf.queryExecution().toString() or some.count() == 2
+    assert re.search(r"PushedFilters: \[In\(doc_id, \[(3,12|12,3)\]\)", some._jdf.queryExecution().toString()) and some.count() == 2
 
 
 def test_store_with_null_ids_and_without_rows(spark, byte_file, scratch):
@@ -101,3 +102,14 @@ def test_groups_of_texts_don_t_change_piece_ids(piece_file, monkeypatch):
     monkeypatch.setattr(pieces, "_SPLIT_CHARS", 5)
     monkeypatch.setattr(pieces, "_INDEX_CHARS", 20)
     assert pieces.PieceEncoder(model).encode(TEXTS) == whole
+
+
+def test_flat_files_hold_every_text(spark, byte_file, scratch):
+    texts = [*ODD_TEXTS, "Stop! Go", "!", prose(3, 30_000)]
+    token_counts.write_flat_tokens(documents(spark, texts).coalesce(1), scratch + "/flat", byte_file)
+    library = Tokenizer.from_file(byte_file)
+    sizes = [len(library.encode(text or "", add_special_tokens=False).ids) + 1 for text in texts]
+    rows = sorted(map(tuple, token_counts.document_lengths(spark, scratch + "/flat", token_counts.END_ID).collect()))
+    assert rows == [(i, sum(sizes[:i]), n, True) for i, n in enumerate(sizes)]
+    token_counts.write_flat_tokens(documents(spark, []), scratch + "/none", byte_file)
+    assert token_counts.document_lengths(spark, scratch + "/none", token_counts.END_ID).count() == 0
