@@ -108,7 +108,7 @@ def forecast_product_usage(recipes: DataFrame, lines: DataFrame, bills: DataFram
         span_h, span_p = (he - hs).days + 1, (hs - ps).days
         h = F.sum(F.when((F.col("day") >= F.lit(hs)) & (F.col("day") <= F.lit(he)), F.col("used"))) / span_h
         p = F.sum(F.when((F.col("day") >= F.lit(ps)) & (F.col("day") < F.lit(hs)), F.col("used"))) / span_p
-        ratios.append(h / p)
+        ratios.append(F.try_divide(h, p))
     season = train.agg(F.coalesce((ratios[0] + ratios[1]) / 2, ratios[0], ratios[1], F.lit(1.0))).scalar()
 
     products = (usage.where(F.year("day") == horizon_start.year).select("product_id").distinct())
@@ -123,27 +123,32 @@ def forecast_product_usage(recipes: DataFrame, lines: DataFrame, bills: DataFram
                     F.greatest(F.lit(0.0), F.coalesce("level", F.lit(0.0)) * season).alias("forecast_bottles")))
 
 
-def _stands_out(value: str, *group: str, least_spread: float) -> Column:
-    """Deviations of a value from the others of its group, which it isn't part of itself."""
+def _stands_out(value: str, *group: str, least_spread: float, weight: str | None = None, error: Column | None = None) -> Column:
+    """Deviations of a value from the others of its group, which it isn't part of itself.
+
+    Others count by their ``weight``, or all alike. ``error`` is the value's own uncertainty, which widens the spread.
+    """
     w = Window.partitionBy(*group)
-    x = F.col(value)
-    n = F.count(value).over(w) - 1
-    mean = (F.sum(value).over(w) - x) / n
-    variance = (F.sum(x * x).over(w) - x * x) / n - mean * mean
+    x, own = F.col(value), F.col(weight) if weight else F.lit(1)
+    others = F.sum(own).over(w) - own
+    mean = (F.sum(own * x).over(w) - own * x) / others
+    variance = (F.sum(own * x * x).over(w) - own * x * x) / others - mean * mean
     spread = F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), F.sqrt(F.greatest(mean, F.lit(0.0))) * least_spread,
                         F.lit(least_spread))
-    return F.when(n > 0, (x - mean) / spread).otherwise(0.0)
+    if error is not None:
+        spread = F.sqrt(spread * spread + error * error)
+    return F.when(others > 0, (x - mean) / spread).otherwise(0.0)
 
 
 def shrinkage_anomalies(adjustments: DataFrame, products: DataFrame, lines: DataFrame, staff: DataFrame,
-                        bills: DataFrame, threshold: float = 4.0, least_lines: int = 20) -> DataFrame:
+                        bills: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Flag unusual losses per month: theft and spills of products, void lines of employees.
 
     A month is compared with those of peers (products of the same type, or all employees, in that month)
     and with the other months of the same product or employee. The judged month is never part of its own
-    baseline, and months without loss count as zero. Employees are judged in months in which they rang
-    ``least_lines`` lines or more, dated by their bills. Spreads have a floor, so steady entities don't
-    stand out by small changes.
+    baseline, and months without loss count as zero. Employees are judged in every month in which they rang
+    lines, dated by their bills. The fewer lines, the further their void share must stand out, and the less it counts
+    in the baseline of others. Spreads have a floor, so steady entities don't stand out by small changes.
 
     Columns: entity_kind ('product' or 'employee'), entity_id, name, month, measure (bottles lost, or void
     share), peer_z, self_z, flagged.
@@ -167,12 +172,13 @@ def shrinkage_anomalies(adjustments: DataFrame, products: DataFrame, lines: Data
     rung = (dated_lines(lines, bills, ["employee_id", "quantity"]).where(F.col("employee_id").isNotNull())
             .groupBy("employee_id", month_of("sale_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("quantity") <= 0, 1)).alias("voids"))
-            .where(F.col("lines") >= least_lines)
             .withColumn("measure", F.col("voids") / F.col("lines")))
+    share = (F.col("voids") + 1) / (F.col("lines") + 2)
+    error = F.sqrt(share * (1 - share) / (F.col("lines") + 2))
     people = (rung.join(staff.select("employee_id", "name"), "employee_id")
               .select(F.lit("employee").alias("entity_kind"), F.col("employee_id").alias("entity_id"), "name", "month",
-                      "measure", _stands_out("measure", "month", least_spread=0.05).alias("peer_z"),
-                      _stands_out("measure", "employee_id", least_spread=0.05).alias("self_z")))
+                      "measure", _stands_out("measure", "month", least_spread=0.05, weight="lines", error=error).alias("peer_z"),
+                      _stands_out("measure", "employee_id", least_spread=0.05, weight="lines", error=error).alias("self_z")))
     both = goods.unionByName(people)
     return both.withColumn("flagged", (F.col("peer_z") > threshold) | (F.col("self_z") > threshold))
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions import month_of
-from stockledger.operators import approx, inventory, patrons, purchasing, sales
+from stockledger.operators import approx, inventory, movements, patrons, purchasing, sales
 from stockledger.plans.base import output_dir, save, table, tables
+from stockledger.sources.layout import write_interleaved
 
 
 def sales_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -190,3 +191,12 @@ def forecast_product_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def shrinkage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir, "stock_adjustments", "products", "bill_lines", "staff", "bills")
     return approx.shrinkage_anomalies(t["stock_adjustments"], t["products"], t["bill_lines"], t["staff"], t["bills"])
+
+
+def stock_movements_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All stock movements per day and product, written so that filters on either skip most files."""
+    out = output_dir(spark, "stock_movements_table", out_dir, data_dir)
+    t = tables(spark, data_dir, "products", "recipes", "bills", "bill_lines", "stock_adjustments", "purchase_lines", "goods_receipts")
+    moves = save(movements.stock_movements(*t.values()), f"{out}/unsorted_movements")
+    write_interleaved(moves, f"{out}/stock_movements", "day", "product_id")
+    return spark.read.parquet(f"{out}/stock_movements")

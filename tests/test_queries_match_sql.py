@@ -2,8 +2,8 @@
 
 import pytest
 
-from stockledger.operators import changes, deliveries, ids, inventory, ledger, masters, patrons, purchasing, quality
-from stockledger.operators import reports, restock, sales
+from stockledger.operators import changes, deliveries, ids, inventory, ledger, masters, movements, patrons
+from stockledger.operators import purchasing, quality, reports, restock, sales
 from stockledger.plans import analytics as A
 from stockledger.plans import changes as C
 from stockledger.plans import deliveries as D
@@ -24,6 +24,8 @@ CASES = [
     (R.daily_sales, reports.DAILY_SALES_SQL),
     (R.top_monthly_sales, reports.TOP_MONTHLY_SALES_SQL),
     (R.sales_by_employee, reports.SALES_BY_EMPLOYEE_SQL),
+    (R.saved_questions, R.SAVED_QUESTIONS_SQL),
+    (A.stock_movements_table, movements.STOCK_MOVEMENTS_SQL),
     (L.ingredient_usage, ledger.INGREDIENT_USAGE_SQL),
     (L.close_stock, ledger.CLOSE_STOCK_SQL),
     (L.close_stock_as_written, ledger.CLOSE_STOCK_AS_WRITTEN_SQL),

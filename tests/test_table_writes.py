@@ -81,16 +81,20 @@ def test_planted_losses_stand_out_and_steady_ones_do_not(spark):
         ).withColumn("adjustment_date", F.element_at(F.array(*[F.lit(m).cast("date") for _, m, _ in losses]),
                                                      (F.col("adjustment_id") + 1).cast("int")))
     products = make(spark, "products", [{"product_id": p, "name": "gin", "type": "spirits"} for p in range(1, 15)])
-    staff = make(spark, "staff", [{"employee_id": e, "name": str(e)} for e in range(6)])
+    staff = make(spark, "staff", [{"employee_id": e, "name": str(e)} for e in range(9)])
     bills = make(spark, "bills", [{"sale_id": m} for m in range(12)]).withColumn(
         "sale_date", F.make_date(F.lit(2024), (F.col("sale_id") + 1).cast("int"), F.lit(3)))
     lines = make(spark, "bill_lines", [
         {"sale_detail_id": (e * 12 + m) * 30 + i, "sale_id": m, "employee_id": e,
          "quantity": 0 if i < (20 if (e, m) == (4, 6) else 1) else 1}
-        for e in range(6) for m in range(12) for i in range(30)])
+        for e in range(6) for m in range(12) for i in range(30)]
+        # A few lines: all of them void in one month, and a single void one in another.
+        + [{"sale_detail_id": 9100 + i, "sale_id": 3, "employee_id": 7, "quantity": 0} for i in range(15)]
+        + [{"sale_detail_id": 9200, "sale_id": 3, "employee_id": 8, "quantity": 0}])
     found = approx.shrinkage_anomalies(adjustments, products, lines, staff, bills).where("flagged").collect()
     assert {(r.entity_kind, r.entity_id, r.month) for r in found} == {
-        ("product", 1, "2024-06"), ("product", 2, "2024-08"), ("employee", 4, "2024-07")}
+        ("product", 1, "2024-06"), ("product", 2, "2024-08"), ("employee", 4, "2024-07"),
+        ("employee", 7, "2024-04")}
 
 
 def test_anomalies_cover_every_month(spark, sf_small):
