@@ -8,6 +8,10 @@ The vocabulary is a byte-pair one, whose result isn't the path with the best sum
 edge is relaxed if its piece may follow the piece before it: merging by rank would keep the border
 between them. Exactly one piece ends each prefix in this way, so the paths equal the merges' result.
 Pieces never span the start of a word, so each distinct word is encoded once per Python worker.
+
+A place within a word that no occurrence of a piece spans can't be merged over. Words are cut there, and all parts
+are relaxed side by side. Text without spaces, such as Chinese or encoded data, thus takes no more steps than its
+longest part has characters.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ _BORDER = 0x110000  # no character has this code
 _INDEX_CHARS = 200_000
 _SPLIT_CHARS = 2_000_000
 _KEPT_WORDS = 500_000
+#: Longer parts, such as rows of dashes, are relaxed one character after another.
+_LONG_PART = 1_000
 _SPACED = re.compile(r" *[^ ]+| +")
 
 
@@ -229,17 +235,20 @@ class PieceEncoder:
         unknown = np.flatnonzero(~single & (text != _BORDER))
         start, end = np.append(start, unknown), np.append(start + self.lengths[piece], unknown + 1)
         piece = np.append(piece, np.full(len(unknown), -1))
-        last_piece, back = self._relax(start, end, piece, heads, lengths, len(text))
-        tokens: list[list[np.ndarray]] = []
-        at, word = heads + lengths, np.arange(len(words))
+        part, ends = self._parts(text, start, end, heads)
+        last_piece, back = self._relax(start, end, piece, part)
+        tokens: list[tuple[np.ndarray, np.ndarray]] = []
+        at = ends
+        first_of = part[ends - 1]
         while len(at):
-            tokens.append([word, last_piece[at], at])
+            tokens.append((last_piece[at], at))
             at = back[at]
-            go = at > heads[word]
-            at, word = at[go], word[go]
-        word, piece, at = (np.concatenate(x[::-1]) for x in zip(*tokens))
-        order = np.argsort(word, kind="stable")
-        word, piece, at = word[order], piece[order], at[order]
+            go = at > first_of
+            at, first_of = at[go], first_of[go]
+        piece, at = (np.concatenate(x) for x in zip(*tokens))
+        order = np.argsort(at)
+        piece, at = piece[order], at[order]
+        word = np.searchsorted(heads, at - 1, "right") - 1
         ids = np.where(piece >= 0, self.model.ids[piece], -1).astype(np.int32)
         edges = np.searchsorted(word, np.arange(len(words) + 1))
         strange = set(word[piece < 0].tolist())
@@ -253,13 +262,27 @@ class PieceEncoder:
             else:
                 self.words[key] = ids[own].tobytes()
 
-    def _relax(self, start, end, piece, heads, lengths, size) -> tuple[np.ndarray, np.ndarray]:
-        """For each position that a prefix of a word ends at, its last piece and where that starts."""
-        head = np.repeat(heads, lengths + 1)[start]
+    @staticmethod
+    def _parts(text, start, end, heads) -> tuple[np.ndarray, np.ndarray]:
+        """For each position where its part of a word starts, and where each part ends."""
+        size = len(text) + 1
+        spanned = np.cumsum(np.bincount(start + 1, minlength=size) - np.bincount(end, minlength=size))[:len(text)]
+        opens = spanned == 0
+        opens[heads] = True
+        border = text == _BORDER
+        opens &= ~border
+        marks = np.flatnonzero(opens | border)
+        return np.maximum.accumulate(np.where(opens, np.arange(len(text)), 0)), marks[1:][opens[marks[:-1]]]
+
+    def _relax(self, start, end, piece, part) -> tuple[np.ndarray, np.ndarray]:
+        """For each position that a prefix of a part ends at, its last piece and where that starts."""
+        size = len(part)
+        head = part[start]
         order = np.argsort(end - head, kind="stable")
         start, end, piece, head = start[order], end[order], piece[order], head[order]
         last_piece, back = np.full(size + 1, -2), np.zeros(size + 1, np.int64)
-        edges = np.searchsorted(end - head, np.arange(1, int(lengths.max()) + 2))
+        longest = int((end - head).max())
+        edges = np.searchsorted(end - head, np.arange(1, min(longest, _LONG_PART) + 2))
         for low, high in zip(edges, edges[1:]):
             s, p = start[low:high], piece[low:high]
             before = last_piece[s]
@@ -268,8 +291,26 @@ class PieceEncoder:
             good[check] = self.model.keeps_border(before[check], p[check])
             last_piece[end[low:high][good]] = p[good]
             back[end[low:high][good]] = s[good]
+        if longest > _LONG_PART:
+            self._relax_rest(*(x[edges[-1]:] for x in (start, end, piece)), last_piece, back)
         return last_piece, back
 
+    def _relax_rest(self, start, end, piece, last_piece, back) -> None:
+        """Go on in order of ``end``, remembering which pieces may follow one another."""
+        may_follow: dict[tuple[int, int], bool] = {}
+        order = np.argsort(end, kind="stable")
+        for low in range(0, len(order), 1 << 16):
+            own = order[low:low + (1 << 16)]
+            for s, e, p in zip(start[own].tolist(), end[own].tolist(), piece[own].tolist()):
+                before = int(last_piece[s])
+                good = before == -1 or p == -1
+                if not good and before >= 0:
+                    good = may_follow.get((before, p))
+                    if good is None:
+                        good = may_follow[before, p] = bool(self.model.keeps_border(np.array([before]), np.array([p]))[0])
+                if good:
+                    last_piece[e], back[e] = p, s
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of the ids, without the space that encoding puts before it."""
         text = b"".join(map(self.model.decoded.__getitem__, ids)).decode("utf-8", "replace")

@@ -113,3 +113,13 @@ def test_flat_files_hold_every_text(spark, byte_file, scratch):
     assert rows == [(i, sum(sizes[:i]), n, True) for i, n in enumerate(sizes)]
     token_counts.write_flat_tokens(documents(spark, []), scratch + "/none", byte_file)
     assert token_counts.document_lengths(spark, scratch + "/none", token_counts.END_ID).count() == 0
+
+
+def test_long_words_equal_the_library(piece_file):
+    rng = np.random.default_rng(1)
+    encoder = pieces.PieceEncoder(pieces.PieceModel.load(piece_file))
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+    texts = [rng.bytes(100_000).hex(), "".join(map(chr, rng.integers(0x4E00, 0x9FA5, 50_000))), "-" * 20_001,
+             "".join(rng.choice(list("etaoinshr"), 200_000)), "x " + "=" * 3_000 + "ab\n" + "a" * 2_500]
+    for text in texts:
+        assert np.frombuffer(encoder.encode([text])[0], np.int32).tolist() == library.encode(text)
