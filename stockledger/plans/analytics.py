@@ -16,7 +16,9 @@ def sales_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     t = tables(spark, data_dir, "bill_lines", "bills", "drinks", "staff")
     facts = sales.sales_fact_table(t["bill_lines"], t["bills"], t["drinks"], t["staff"])
     path = f"{output_dir(spark, 'sales_fact_table', out_dir, data_dir)}/sales_facts"
-    written = save(facts.withColumn("sale_month", month_of("sale_date")), path, partition_by=["sale_month"])
+    # Rows of one month meet in few tasks, so each month has few files, and a large month is still split.
+    by_month = facts.withColumn("sale_month", month_of("sale_date")).hint("rebalance", "sale_month")
+    written = save(by_month, path, partition_by=["sale_month"])
     return written.select(*facts.columns)
 
 

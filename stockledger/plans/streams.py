@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockledger.plans.base import output_dir, tables
 from stockledger.sources.schemas import REORDER_LEVEL
 from stockledger.streaming import adjustments, ledgers, sales
-from stockledger.streaming.sources import stream_location, table_stream
+from stockledger.streaming.changelog import read_log
+from stockledger.streaming.sources import stream_location, table_stream, unfit_files
 
 
 def _stream(spark, data_dir, name, max_files):
@@ -104,9 +105,17 @@ def stream_sales_by_employee(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_load_bill_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bill line files loaded exactly once into the typed lines table."""
+    """Bill line files loaded exactly once into the typed lines table.
+
+    Files with other columns or types don't stop the load; their rows go to ``<out_dir>/quarantined_files``.
+    """
     out = output_dir(spark, "stream_load_bill_lines", out_dir, data_dir)
-    _run(sales.load_bill_lines(spark, _stream(spark, data_dir, "bill_lines", max_files_per_trigger),
+    location = stream_location(spark, data_dir, "bill_lines")
+    _run(unfit_files(spark, location, "bill_lines", f"{out}/quarantined_files", f"{out}/_files_checkpoint"))
+    unfit = read_log(spark, f"{out}/quarantined_files")
+    if unfit is None:
+        unfit = spark.createDataFrame([], "file string")
+    _run(sales.load_bill_lines(spark, table_stream(spark, location, "bill_lines", max_files_per_trigger, unfit),
                                out, f"{out}/_checkpoint"))
     return sales.loaded_bill_lines(spark, out)
 
