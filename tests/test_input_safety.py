@@ -33,9 +33,10 @@ def test_no_job_writes_into_its_data_folder(spark, written):
     assert len(WRITING_JOBS) > 20
     counts = {name: read_table(spark, written, name).count() for name in TABLE_NAMES}
     for job in WRITING_JOBS:
+        others = {p.name: {} for p in list(inspect.signature(job).parameters.values())[2:] if p.default is p.empty}
         for out in (written, f"file://{written}/", f"{written}/bills"):
             with pytest.raises(ValueError, match="refusing"):
-                job(spark, written, out_dir=out)
+                job(spark, written, out_dir=out, **others)
     assert counts == {name: read_table(spark, written, name).count() for name in TABLE_NAMES}
 
 
