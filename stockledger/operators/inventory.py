@@ -252,7 +252,7 @@ _USAGE_ROWS = f"""
   WHERE r.ingredient_id IS NOT NULL"""
 
 _DELTAS = f"""
-deltas AS (
+deltas AS MATERIALIZED (
   SELECT product_id, day, CASE WHEN COUNT(*) = COUNT(d) THEN SUM(d) END AS delta FROM (
     SELECT product_id, day, -bottles AS d FROM ({_USAGE_ROWS})
     UNION ALL
@@ -354,7 +354,7 @@ FROM rev LEFT JOIN cost ON rev.month = cost.month
 DAILY_LEDGER_WITH_RESTOCK_SQL = f"""
 WITH RECURSIVE {_DELTAS},
 days AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '2022-01-01', DATE '2025-01-01', INTERVAL 1 DAY)),
-dd AS (SELECT p.product_id, days.d, x.delta, x.product_id IS NOT NULL AS has
+dd AS MATERIALIZED (SELECT p.product_id, days.d, x.delta, x.product_id IS NOT NULL AS has
        FROM products p CROSS JOIN days LEFT JOIN deltas x ON x.product_id = p.product_id AND x.day = days.d),
 rec AS (
   SELECT product_id, DATE '2021-12-31' AS d, CAST(quantity AS DECIMAL(38,2)) AS q, 0 AS n FROM products
