@@ -7,11 +7,13 @@ checkpoint: only files not yet processed are read, and nothing is counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.plans.base import output_dir, tables
 from stockledger.sources.schemas import REORDER_LEVEL
-from stockledger.streaming import adjustments, ledgers, sales
+from stockledger.streaming import adjustments, lasting_low, ledgers, sales
 from stockledger.streaming.changelog import read_log
 from stockledger.streaming.sources import stream_location, table_stream, unfit_files
 
@@ -51,6 +53,24 @@ def stream_low_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     return ledgers.low_stock(spark, t["products"], out)
 
 
+def stream_lasting_low_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None,
+                             last_day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Alerts for products whose stock stayed below 36 for two weeks, as of ``last_day``.
+
+    Late rows count on their own day and may raise, move or withdraw alerts.
+    """
+    out = output_dir(spark, "stream_lasting_low_stock", out_dir, data_dir)
+    t = tables(spark, data_dir, "products", "recipes", "bills")
+    _run(lasting_low.daily_movements(t["recipes"], t["bills"], _stream(spark, data_dir, "bill_lines", max_files_per_trigger),
+                                     _stream(spark, data_dir, "stock_adjustments", max_files_per_trigger),
+                                     f"{out}/movements", f"{out}/_movements_checkpoint"))
+    if lasting_low.has_movements(spark, f"{out}/movements"):
+        _run(lasting_low.lasting_low_alerts(spark, t["products"], f"{out}/movements", f"{out}/alerts",
+                                            f"{out}/_checkpoint", last_day))
+    return lasting_low.standing_alerts(spark, f"{out}/alerts")
+
+
 def stream_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Purchase order totals kept current from a stream of order lines."""

@@ -14,6 +14,7 @@ from stockledger.plans import restock as P
 from stockledger.plans import rollover as Y
 from stockledger.plans import streams as S
 from stockledger.streaming import adjustments as stream_adj
+from stockledger.streaming import lasting_low
 from stockledger.streaming import ledgers as stream_ledgers
 from stockledger.streaming import sales as stream_sales
 
@@ -94,6 +95,7 @@ CASES = [
     (Y.year_end_rollover, Y.YEAR_END_ROLLOVER_SQL),
     (S.stream_stock_levels, stream_ledgers.STREAM_STOCK_LEVELS_SQL),
     (S.stream_low_stock_alerts, stream_ledgers.STREAM_LOW_STOCK_ALERTS_SQL),
+    (S.stream_lasting_low_stock, lasting_low.STREAM_LASTING_LOW_STOCK_SQL),
     (S.stream_order_totals, stream_ledgers.STREAM_ORDER_TOTALS_SQL),
     (S.stream_tip_updates, stream_sales.STREAM_TIP_UPDATES_SQL),
     (S.stream_daily_sales, stream_sales.STREAM_DAILY_SALES_SQL),
