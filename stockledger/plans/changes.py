@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators import changes as ops, masters
+from stockledger.operators import changes as ops, masters, tips
 from stockledger.operators.ids import assign_ids
 from stockledger.operators.reports import daily_sales
 from stockledger.plans import requests
@@ -69,6 +69,15 @@ def apply_tip_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     return save(merged, f"{output_dir(spark, 'apply_tip_updates', out_dir, data_dir)}/bills")
 
 
+def pay_out_tips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly tip payout per employee, and the bills held back because their rows disagree."""
+    out = output_dir(spark, "pay_out_tips", out_dir, data_dir)
+    t = tables(spark, data_dir, "bills", "tip_updates", "bill_lines", "staff")
+    bills = save(tips.settled_bills(ops.apply_tip_updates(t["bills"], t["tip_updates"])), f"{out}/settled_bills")
+    save(bills.where("conflict").drop("conflict"), f"{out}/held_back")
+    return save(tips.pay_out_tips(bills.where("NOT conflict"), t["bill_lines"], t["staff"]), f"{out}/payouts")
+
+
 def dedupe_bills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse repeated bills; write clean bills and quarantine ids whose copies disagree."""
     out = output_dir(spark, "dedupe_bills", out_dir, data_dir)

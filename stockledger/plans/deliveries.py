@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions import wide
-from stockledger.operators import deliveries as ops, ledger
+from stockledger.operators import availability, deliveries as ops, ledger
 from stockledger.plans.base import output_dir, save, tables
 from stockledger.plans.incremental import exists
 from stockledger.sources.schemas import SCHEMAS
@@ -55,3 +55,12 @@ def fifo_stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     on_hand = (closing.join(received.select("product_id", "received"), "product_id")
                .select("product_id", wide(F.col("quantity") + F.col("received")).alias("on_hand")))
     return ops.fifo_stock_valuation(t["products"], on_hand, t["purchase_lines"], t["goods_receipts"])
+
+
+def drink_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each drink the stock on hand can still pour, and which product runs out first."""
+    t = tables(spark, data_dir, "drinks", "products", "recipes", "bill_lines", "stock_adjustments", "purchase_lines",
+               "goods_receipts")
+    on_hand = availability.stock_on_hand(t["products"], t["recipes"], t["bill_lines"], t["stock_adjustments"],
+                                         t["purchase_lines"], t["goods_receipts"])
+    return availability.drink_availability(t["drinks"], t["recipes"], on_hand)
