@@ -112,7 +112,8 @@ def kth_largest(values: DataFrame, k: int, bins: int = 1000, small: int = 10_000
     return values.where(value.between(low, high)).orderBy(F.desc(name)).limit(k).agg(F.min(name)).first()[0]
 
 
-def _draw(docs: DataFrame, target_ids: DataFrame, floor: float, seed: int) -> tuple[DataFrame, Column, float]:
+def _draw(docs: DataFrame, target_ids: DataFrame, count: int | None, floor: float,
+          seed: int) -> tuple[DataFrame, Column, float]:
     """The drawn values of all rows, the column that computes them and the least selected one."""
     marks = F.broadcast(target_ids.toDF("target_id").where("target_id IS NOT NULL").distinct())
     rows = docs.select("doc_id", "text")
@@ -121,24 +122,31 @@ def _draw(docs: DataFrame, target_ids: DataFrame, floor: float, seed: int) -> tu
     weight = log_weight(F.col("text"), ratios)
     drawn = keep(rows.select("doc_id", weight.alias("log_weight"), gumbel(seed, "doc_id", "text").alias("noise"))
                  .select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("draw")), "importance")
-    limit = kth_largest(drawn.select("draw"), drawn.where(F.col("log_weight") > floor).count())
-    return drawn, weight + gumbel(seed, "doc_id", "text"), float("inf") if limit is None else limit
+    if count is None:
+        count = drawn.where(F.col("log_weight") > floor).count()
+    limit = kth_largest(drawn.select("draw"), count)
+    if limit is None:
+        limit = float("inf") if count < 1 else float("-inf")
+    return drawn, weight + gumbel(seed, "doc_id", "text"), limit
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, floor: float = -12.0, seed: int = 11) -> DataFrame:
+def resample(docs: DataFrame, target_ids: DataFrame, count: int | None = None, floor: float = -12.0,
+             seed: int = 11) -> DataFrame:
     """``doc_id, log_weight, draw, selected`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``target_ids`` is one column of ids of target documents. It is broadcast, so give a bounded sample.
-    As many documents are drawn as have a log weight above ``floor``: those with the largest ``draw``
-    (log weight and noise), with ties at the limit. Rows equal in id and text draw the same noise and so
-    share their fate. A null text has log weight 0. Without target ids the weights say nothing and
-    almost every document is drawn.
+    ``count`` documents are drawn: those with the largest ``draw`` (log weight and noise), with ties at
+    the limit, and all if there are fewer. Without ``count``, as many are drawn as have a log weight above
+    ``floor``, which keeps a corpus whole but for texts unlike the target. Rows equal in id and text draw
+    the same noise and so share their fate. A null text has log weight 0. Without target ids the weights
+    say nothing and almost every document is drawn.
     """
-    drawn, _, limit = _draw(docs, target_ids, floor, seed)
+    drawn, _, limit = _draw(docs, target_ids, count, floor, seed)
     return drawn.withColumn("selected", F.col("draw") >= limit)
 
 
-def keep_drawn(docs: DataFrame, target_ids: DataFrame, floor: float = -12.0, seed: int = 11) -> DataFrame:
+def keep_drawn(docs: DataFrame, target_ids: DataFrame, count: int | None = None, floor: float = -12.0,
+               seed: int = 11) -> DataFrame:
     """The rows of ``docs`` that :func:`resample` selects, with all their columns."""
-    _, value, limit = _draw(docs, target_ids, floor, seed)
+    _, value, limit = _draw(docs, target_ids, count, floor, seed)
     return docs.where(value >= limit)
