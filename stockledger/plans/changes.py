@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators import changes as ops, masters, tips
+from stockledger.operators import changes as ops, closed_years, masters, tips
 from stockledger.operators.ids import assign_ids
 from stockledger.operators.reports import daily_sales
 from stockledger.plans import requests
@@ -69,6 +69,22 @@ def apply_tip_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     return save(merged, f"{output_dir(spark, 'apply_tip_updates', out_dir, data_dir)}/bills")
 
 
+def purge_closed_years(spark: SparkSession, data_dir: str, cutoff: dt.date = OLD_BILL_CUTOFF,
+                       out_dir: str | None = None) -> DataFrame:
+    """Delete bills and purchase orders dated before the cutoff with all that refers to them, or leave them whole.
+
+    Writes the eight tables that take part without the deleted rows, and copies of deleted bills to ``sales_archive``.
+    """
+    out = output_dir(spark, "purge_closed_years", out_dir, data_dir)
+    t = tables(spark, data_dir, *(name for head, (_, _, others) in closed_years.RECORDS.items() for name in (head, *others)))
+    outcomes = save(closed_years.closed_records(t, cutoff), f"{out}/outcomes")
+    gone = outcomes.where("table_name = 'bills' AND outcome = 'deleted'").select(F.col("id").alias("sale_id"))
+    archived = t["bills"].distinct().join(gone, "sale_id", "left_semi").select(*ops.BILL_COLUMNS)
+    write_parquet_all([(rows, f"{out}/{name}", None) for name, rows in closed_years.without_closed(t, outcomes).items()]
+                      + [(archived, f"{out}/sales_archive", None)])
+    return outcomes
+
+
 def pay_out_tips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the monthly tip payout per employee, and the bills held back because their rows disagree."""
     out = output_dir(spark, "pay_out_tips", out_dir, data_dir)

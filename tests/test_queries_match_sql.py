@@ -3,7 +3,7 @@
 import pytest
 
 from stockledger.operators import changes, deliveries, ids, inventory, ledger, masters, movements, patrons
-from stockledger.operators import availability, purchasing, quality, reports, restock, sales, tips
+from stockledger.operators import availability, closed_years, purchasing, quality, reports, restock, sales, tips
 from stockledger.plans import analytics as A
 from stockledger.plans import changes as C
 from stockledger.plans import deliveries as D
@@ -93,6 +93,7 @@ CASES = [
     (D.vendor_lead_time, deliveries.VENDOR_LEAD_TIME_SQL),
     (D.fifo_stock_valuation, deliveries.FIFO_STOCK_VALUATION_SQL),
     (Y.year_end_rollover, Y.YEAR_END_ROLLOVER_SQL),
+    (C.purge_closed_years, closed_years.PURGE_CLOSED_YEARS_SQL),
     (C.pay_out_tips, tips.PAY_OUT_TIPS_SQL),
     (D.drink_availability, availability.DRINK_AVAILABILITY_SQL),
     (S.stream_stock_levels, stream_ledgers.STREAM_STOCK_LEVELS_SQL),
