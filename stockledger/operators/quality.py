@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.sources.schemas import ENUMS, FOREIGN_KEYS, LENGTH_LIMITS, PRIMARY_KEYS
@@ -97,40 +97,34 @@ def all_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         check_enums(tables), check_column_limits(tables)])
 
 
-def checked_columns(table: str) -> list[str]:
-    """Columns of ``table`` that some rule inspects."""
-    cols = []
-    if table in PRIMARY_KEYS:
-        cols.append(PRIMARY_KEYS[table])
-    cols += [c for (t, c, _, _) in FOREIGN_KEYS if t == table]
-    cols += [c for (t, c) in ENUMS if t == table]
-    cols += [c for (t, c) in LENGTH_LIMITS if t == table]
-    return list(dict.fromkeys(cols))
+def _breaks_value_rule(table: str) -> Column:
+    """Whether a row's own values break an enum domain or a length limit."""
+    rules = [~F.lower(column).isin(*domain) for (name, column), domain in ENUMS.items() if name == table]
+    rules += [F.char_length(column) > limit for (name, column), limit in LENGTH_LIMITS.items() if name == table]
+    return reduce(lambda a, b: a | b, (F.coalesce(rule, F.lit(False)) for rule in rules), F.lit(False))
 
 
 def split_failing_rows(table: str, df: DataFrame, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a table into rows no rule reports and rows some rule reports.
+    """Split a table into rows that pass every rule and rows that fail one.
 
-    A row fails when one of its checked values appears among the violations of that table
-    and column (a NULL primary key always fails).
+    Domains and lengths are judged on the row itself. Keys and references need other rows, so their values are looked
+    up among the violations of that table and column; a NULL primary key always fails.
     """
-    flagged = df
-    flags = []
-    for i, column in enumerate(checked_columns(table)):
-        flag = f"_bad{i}"
+    key = PRIMARY_KEYS.get(table)
+    failing = _breaks_value_rule(table)
+    if key:
+        failing = failing | F.col(key).isNull()
+    marked = df.withColumn("_failing", failing)
+    references = [column for child, column, _, _ in FOREIGN_KEYS if child == table]
+    for column in dict.fromkeys([key, *references] if key else references):
         bad = (violations.where((F.col("table_name") == table) & (F.col("column_name") == column)
                                 & F.col("bad_value").isNotNull())
-               .select(F.col("bad_value").alias(f"_v{i}")).distinct()
-               .withColumn(flag, F.lit(True)))
-        flagged = flagged.join(bad, flagged[column].cast("string") == bad[f"_v{i}"], "left").drop(f"_v{i}")
-        flags.append(F.coalesce(F.col(flag), F.lit(False)))
-    if table in PRIMARY_KEYS:
-        flags.append(F.col(PRIMARY_KEYS[table]).isNull())
-    failing = reduce(lambda a, b: a | b, flags, F.lit(False))
-    marked = flagged.withColumn("_failing", failing)
-    cols = df.columns
-    clean = marked.where(~F.col("_failing")).select(*cols)
-    quarantined = marked.where(F.col("_failing")).select(F.lit(table).alias("table_name"), *cols)
+               .select(F.col("bad_value").cast(df.schema[column].dataType).alias("_value")).distinct()
+               .withColumn("_bad", F.lit(True)))
+        marked = (marked.join(bad, marked[column] == bad["_value"], "left")
+                  .withColumn("_failing", F.col("_failing") | F.col("_bad").isNotNull()).drop("_value", "_bad"))
+    clean = marked.where(~F.col("_failing")).select(*df.columns)
+    quarantined = marked.where("_failing").select(F.lit(table).alias("table_name"), *df.columns)
     return clean, quarantined
 
 
