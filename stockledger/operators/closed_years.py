@@ -34,7 +34,8 @@ def closed_records(tables: Mapping[str, DataFrame], cutoff: dt.date) -> DataFram
     """
     found = []
     for head, (key, date, others) in RECORDS.items():
-        requested = (tables[head].groupBy(key).agg(F.bool_and(_before(date, cutoff)).alias("old")).where("old").select(key))
+        requested = (tables[head].groupBy(key).agg(F.bool_and(_before(date, cutoff)).alias("old")).where("old").select(key)
+                     .hint("merge"))
         sizes = []
         for name, needed in {head: None, **others}.items():
             rows = _receipts_by_order(tables) if name == "goods_receipts" else tables[name]
@@ -48,13 +49,16 @@ def closed_records(tables: Mapping[str, DataFrame], cutoff: dt.date) -> DataFram
 
 
 def without_closed(tables: Mapping[str, DataFrame], outcomes: DataFrame) -> dict[str, DataFrame]:
-    """All tables of the records without the deleted ones; rows with a NULL or unknown reference stay."""
+    """All tables of the records without the deleted ones; rows with a NULL or unknown reference stay.
+
+    The deleted ids grow with the tables and every table needs them, so they are shuffled and never broadcast.
+    """
     left = {}
     for head, (key, _, others) in RECORDS.items():
-        gone = outcomes.where((F.col("table_name") == head) & (F.col("outcome") == "deleted")).select(F.col("id").alias(key))
+        gone = outcomes.where((F.col("table_name") == head) & (F.col("outcome") == "deleted")).select(F.col("id").alias(key)).hint("merge")
         for name in (head, *others):
             if name == "goods_receipts":
-                of_gone = tables["purchase_lines"].join(gone, key, "left_semi").select("order_detail_id")
+                of_gone = tables["purchase_lines"].join(gone, key, "left_semi").select("order_detail_id").hint("merge")
                 rows = tables[name].join(of_gone, "order_detail_id", "left_anti")
             else:
                 rows = tables[name].join(gone, key, "left_anti")

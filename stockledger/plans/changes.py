@@ -78,7 +78,7 @@ def purge_closed_years(spark: SparkSession, data_dir: str, cutoff: dt.date = OLD
     out = output_dir(spark, "purge_closed_years", out_dir, data_dir)
     t = tables(spark, data_dir, *(name for head, (_, _, others) in closed_years.RECORDS.items() for name in (head, *others)))
     outcomes = save(closed_years.closed_records(t, cutoff), f"{out}/outcomes")
-    gone = outcomes.where("table_name = 'bills' AND outcome = 'deleted'").select(F.col("id").alias("sale_id"))
+    gone = outcomes.where("table_name = 'bills' AND outcome = 'deleted'").select(F.col("id").alias("sale_id")).hint("merge")
     archived = t["bills"].distinct().join(gone, "sale_id", "left_semi").select(*ops.BILL_COLUMNS)
     write_parquet_all([(rows, f"{out}/{name}", None) for name, rows in closed_years.without_closed(t, outcomes).items()]
                       + [(archived, f"{out}/sales_archive", None)])
