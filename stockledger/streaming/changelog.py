@@ -8,9 +8,11 @@ that can overwrite a folder. The current state of a key is its version in the hi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -25,16 +27,34 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}")
 
 
-def read_log(spark: SparkSession, root: str, up_to: int | None = None) -> DataFrame | None:
+def read_log(spark: SparkSession, root: str, up_to: int | None = None, schema: StructType | None = None) -> DataFrame | None:
     """All logged versions with their ``batch`` number (None when nothing was logged yet)."""
     if not path_exists(spark, root):
         return None
-    log = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
+    reader = spark.read.schema(StructType([*schema, StructField("batch", LongType())])) if schema else spark.read
+    log = reader.option("basePath", root).parquet(f"{root.rstrip('/')}/batch=*")
     if up_to is not None:
         log = log.where(F.col("batch") <= up_to)
     return log
 
 
+def new_rows(df: DataFrame, root: str, batch_id: int, keys: Sequence[str]) -> DataFrame:
+    """Log and return the rows of a micro-batch whose ``keys`` no earlier one held, one row for each; NULL equals NULL.
+
+    The log is all that is remembered: it is joined like any table, so it may outgrow memory. Only keys within the
+    range of the micro-batch's own are read; where ids ascend, that skips the files of earlier ones.
+    """
+    fresh = df.dropDuplicates(list(keys))
+    if batch_id and (earlier := read_log(df.sparkSession, root, batch_id - 1, df.schema)) is not None:
+        first = F.col(keys[0])
+        low, high = df.agg(F.min(first), F.max(first)).first()
+        known = earlier.where(first.isNull() | first.between(F.lit(low), F.lit(high))).select(*keys).alias("known")
+        same = reduce(lambda a, b: a & b, (F.col(f"fresh.{key}").eqNullSafe(F.col(f"known.{key}")) for key in keys))
+        fresh = fresh.alias("fresh").join(known.hint("merge"), same, "left_anti")
+    write_batch(fresh, root, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{root}/batch={batch_id}")
+
+
 def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The version of each key from its highest batch."""
     pick = F.max_by(F.struct(*values), "batch")

@@ -1,8 +1,7 @@
 """Streaming stock and purchase-order ledgers, and low-stock alerts.
 
-Replayed rows are dropped by id in checkpointed de-duplication state; balances are running
-aggregates per product or order, emitted in update mode and posted onto the opening table in
-``foreachBatch``. No watermark is used, because every row counts whatever its date.
+Replayed rows are dropped by id. Each micro-batch posts the running balances that it changed, per product or
+order, onto the opening table in ``foreachBatch``. No watermark is used, because every row counts whatever its date.
 """
 
 from __future__ import annotations
@@ -14,27 +13,32 @@ from pyspark.sql import types as T
 from stockledger.functions import money, pour_bottles
 from stockledger.operators.ledger import CLOSE_ORDER_TOTALS_SQL, CLOSE_STOCK_SQL
 from stockledger.sources.schemas import REORDER_LEVEL
-from stockledger.streaming.changelog import current, start, write_batch
+from stockledger.streaming.changelog import current, new_rows, read_log, start, write_batch
 
 _DELTA = T.DecimalType(38, 2)
 
 
-def stock_deltas(recipes: DataFrame, line_stream: DataFrame, adjustment_stream: DataFrame) -> DataFrame:
-    """Running stock delta per product from streams of bill lines and adjustments.
+def stock_rows(line_stream: DataFrame, adjustment_stream: DataFrame) -> DataFrame:
+    """Bill lines and adjustments as one stream: ``kind, id``, the drink or product they are ``of_id``, and ``quantity``."""
+    return (line_stream.select("sale_detail_id", F.lit("line").alias("kind"), "drink_id", "quantity")
+            .union(adjustment_stream.select("adjustment_id", F.lit("adjustment"), "product_id", "quantity_change"))
+            .toDF("id", "kind", "of_id", "quantity"))
+
+
+def stock_deltas(recipes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stock delta per product of :func:`stock_rows` that count once each.
 
     Columns: product_id, s (sum of deltas), n (rows), nn (non-NULL deltas); the balance is
-    NULL while n != nn. Each line and adjustment counts once, whenever its copies arrive.
+    NULL while n != nn. Equal quantities of a drink or product are counted before they are posted.
     """
     recipe = recipes.select("drink_id", F.col("ingredient_id").alias("product_id"), F.col("quantity").alias("pours"))
-    usage = (line_stream.select("sale_detail_id", "drink_id", "quantity").dropDuplicates(["sale_detail_id"])
-             .where(F.col("drink_id").isNotNull()).join(recipe, "drink_id")
-             .where(F.col("product_id").isNotNull())
-             .select("product_id", (-pour_bottles("pours", "quantity").cast(_DELTA)).alias("d")))
-    adjusted = (adjustment_stream.select("adjustment_id", "product_id", "quantity_change")
-                .dropDuplicates(["adjustment_id"]).where(F.col("product_id").isNotNull())
-                .select("product_id", F.col("quantity_change").cast(_DELTA).alias("d")))
-    return (usage.unionByName(adjusted).groupBy("product_id")
-            .agg(F.sum("d").alias("s"), F.count(F.lit(1)).alias("n"), F.count("d").alias("nn")))
+    counted = rows.where("of_id IS NOT NULL").groupBy("kind", "of_id", "quantity").agg(F.count(F.lit(1)).alias("rows"))
+    usage = (counted.where("kind = 'line'").join(recipe, F.col("of_id") == F.col("drink_id")).where("product_id IS NOT NULL")
+             .select("product_id", (-pour_bottles("pours", counted["quantity"])).cast("decimal(12,2)").alias("d"), "rows"))
+    adjusted = counted.where("kind = 'adjustment'").select("of_id", F.col("quantity").cast("decimal(12,2)"), "rows")
+    return (usage.union(adjusted).groupBy("product_id")
+            .agg(F.sum(F.col("d") * F.col("rows").cast("decimal(18,0)")).cast(_DELTA).alias("s"), F.sum("rows").alias("n"),
+                 F.sum(F.when(F.col("d").isNotNull(), F.col("rows")).otherwise(0)).alias("nn")))
 
 
 def _posted(df: DataFrame, opening: DataFrame, key: str, value: str, copy: list[str]) -> DataFrame:
@@ -53,7 +57,12 @@ def stock_levels(spark: SparkSession, products: DataFrame, recipes: DataFrame, l
     opening = products.select("product_id", "name", "quantity")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        changed = _posted(df, opening, "product_id", "quantity", ["name"])
+        write_batch(stock_deltas(recipes, new_rows(df, f"{out_dir}/rows", batch_id, ["id", "kind"])), f"{out_dir}/deltas", batch_id)
+        deltas = read_log(spark, f"{out_dir}/deltas", batch_id)
+        running = (deltas.groupBy("product_id").agg(F.sum("s").cast(_DELTA).alias("s"), F.sum("n").alias("n"),
+                                                    F.sum("nn").alias("nn"), F.max("batch").alias("batch"))
+                   .where(F.col("batch") == batch_id))
+        changed = _posted(running, opening, "product_id", "quantity", ["name"])
         if alert_level is not None:
             before = current(spark, f"{out_dir}/stock", ["product_id"], ["name", "quantity"], base=opening,
                              up_to=batch_id - 1).withColumnRenamed("quantity", "_before").drop("name")
@@ -65,7 +74,7 @@ def stock_levels(spark: SparkSession, products: DataFrame, recipes: DataFrame, l
             write_batch(events, f"{out_dir}/alerts", batch_id)
         write_batch(changed, f"{out_dir}/stock", batch_id)
 
-    return start(stock_deltas(recipes, line_stream, adjustment_stream), sink, checkpoint, trigger=trigger)
+    return start(stock_rows(line_stream, adjustment_stream), sink, checkpoint, "append", trigger)
 
 
 def current_stock(spark: SparkSession, products: DataFrame, out_dir: str) -> DataFrame:
