@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stockledger.functions import line_value, money, month_of, wide
 from stockledger.operators.changes import APPLY_TIP_UPDATES_SQL
 from stockledger.operators.reports import DAILY_SALES_SQL, SALES_BY_EMPLOYEE_SQL, revenue_by_name
-from stockledger.sources.schemas import SCHEMAS
-from stockledger.streaming.changelog import current, current_rows, read_log, start, write_batch
+from stockledger.sources.schemas import MONEY, SCHEMAS
+from stockledger.streaming.changelog import current, current_rows, new_rows, read_log, start, write_batch
 
 BILL_COLUMNS = ("sale_id", "sale_date", "sale_total", "tip", "total_amount")
 
@@ -97,23 +97,32 @@ def hourly_sales(spark: SparkSession, bill_stream: DataFrame, time_stream: DataF
                  trigger: dict | None = None):
     """Keep bill count and sales per UTC clock hour current as bills and their times arrive as two streams.
 
-    A bill counts once both its rows are there, whichever comes first. Each bill is matched twice: as one bill,
-    and as each of its distinct rows, which add their totals. Every match comes out once, so a micro-batch
-    logs only its own additions to the hours that it touches.
+    A bill counts once both its rows are there, whichever comes first. A micro-batch matches its new bills with all
+    times and its new times with the earlier bills, so it logs only its own additions to the hours that it touches.
     """
-    row = F.struct(F.lit(True).alias("is_row"), *BILL_COLUMNS[1:])
-    bill = F.struct(F.lit(False).alias("is_row"), *[F.lit(None).cast(SCHEMAS["bills"][c].dataType).alias(c)
-                                                    for c in BILL_COLUMNS[1:]])
-    counted = bill_stream.select("sale_id", F.inline(F.array(row, bill))).dropDuplicates()
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("sold_at") / 3600) * 3600)
-    paid = (time_stream.where(F.col("sold_at").isNotNull()).select("sale_id", hour.alias("sold_hour")).dropDuplicates())
+    unpaid = [F.lit(None).cast(SCHEMAS["bills"][c].dataType).alias(c) for c in BILL_COLUMNS[1:]]
+    rows = (bill_stream.select(*BILL_COLUMNS, F.lit(None).cast("timestamp").alias("sold_hour"))
+            .union(time_stream.where("sold_at IS NOT NULL").select("sale_id", *unpaid, hour)).where("sale_id IS NOT NULL"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.groupBy("sold_hour").agg(F.count_if(~F.col("is_row")).alias("bills"),
-                                                wide(F.sum("total_amount")).alias("total_sales")),
+        is_time = F.col("sold_hour").isNotNull()
+        new_times = new_rows(df.where(is_time).select("sale_id", "sold_hour"), f"{out_dir}/times", batch_id, ["sale_id", "sold_hour"])
+        bills = new_rows(df.where(~is_time).select(*BILL_COLUMNS), f"{out_dir}/bill_rows", batch_id, BILL_COLUMNS)
+        new_ids = new_rows(bills.select("sale_id"), f"{out_dir}/bill_ids", batch_id, ["sale_id"])
+        # Per id: one bill, if it is new, and the total of its new rows.
+        sums = (bills.select("sale_id", "total_amount", F.lit(0).alias("bills"))
+                .union(new_ids.select("sale_id", F.lit(None).cast(MONEY), F.lit(1)))
+                .groupBy("sale_id").agg(wide(F.sum("total_amount")).alias("total_amount"), F.sum("bills").alias("bills")))
+        write_batch(sums, f"{out_dir}/bills", batch_id)
+        both = read_log(spark, f"{out_dir}/bills", batch_id).withColumnRenamed("batch", "bill_batch")
+        times = read_log(spark, f"{out_dir}/times", batch_id)
+        found = (both.where(F.col("bill_batch") == batch_id).join(times, "sale_id")
+                 .unionByName(both.where(F.col("bill_batch") < batch_id).join(new_times.withColumn("batch", F.lit(batch_id)), "sale_id")))
+        write_batch(found.groupBy("sold_hour").agg(F.sum("bills").alias("bills"), wide(F.sum("total_amount")).alias("total_sales")),
                     f"{out_dir}/hours", batch_id)
 
-    return start(counted.join(paid, "sale_id"), sink, checkpoint, output_mode="append", trigger=trigger)
+    return start(rows, sink, checkpoint, "append", trigger)
 
 
 def current_hourly_sales(spark: SparkSession, out_dir: str) -> DataFrame:
