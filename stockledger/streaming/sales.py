@@ -72,25 +72,28 @@ def current_monthly_sales(spark: SparkSession, out_dir: str) -> DataFrame | None
 
 def employee_revenue(spark: SparkSession, bills: DataFrame, staff: DataFrame, line_stream: DataFrame,
                      out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Keep line revenue per employee current as bill lines stream in; each line counts once."""
-    counted = (line_stream.select("sale_detail_id", "sale_id", "employee_id", "quantity", "unit_price")
-               .dropDuplicates(["sale_detail_id"])
-               .where(F.col("sale_id").isNotNull() & F.col("employee_id").isNotNull())
-               .join(bills.select("sale_id").distinct(), "sale_id", "left_semi")
-               .join(staff.select("employee_id"), "employee_id", "left_semi")
-               .groupBy("employee_id").agg(F.sum(line_value()).alias("revenue")))
+    """Keep line revenue per employee current as bill lines stream in; each line counts once.
+
+    Each micro-batch logs what its new lines add to their employees.
+    """
+    lines = line_stream.select("sale_detail_id", "sale_id", "employee_id", "quantity", "unit_price")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{out_dir}/employees", batch_id)
+        added = (new_rows(df, f"{out_dir}/lines", batch_id, ["sale_detail_id"])
+                 .where(F.col("sale_id").isNotNull() & F.col("employee_id").isNotNull())
+                 .join(bills.select("sale_id"), "sale_id", "left_semi")
+                 .join(staff.select("employee_id"), "employee_id", "left_semi")
+                 .groupBy("employee_id").agg(wide(F.sum(line_value())).alias("revenue")))
+        write_batch(added, f"{out_dir}/employees", batch_id)
 
-    return start(counted, sink, checkpoint, trigger=trigger)
+    return start(lines, sink, checkpoint, "append", trigger)
 
 
 def current_sales_by_employee(spark: SparkSession, staff: DataFrame, out_dir: str) -> DataFrame:
-    per = current(spark, f"{out_dir}/employees", ["employee_id"], ["revenue"])
-    if per is None:
-        per = spark.createDataFrame([], "employee_id long, revenue decimal(38,2)")
-    return revenue_by_name(per, staff)
+    log = read_log(spark, f"{out_dir}/employees")
+    if log is None:
+        log = spark.createDataFrame([], "employee_id long, revenue decimal(38,2)")
+    return revenue_by_name(log.groupBy("employee_id").agg(wide(F.sum("revenue")).alias("revenue")), staff)
 
 
 def hourly_sales(spark: SparkSession, bill_stream: DataFrame, time_stream: DataFrame, out_dir: str, checkpoint: str,

@@ -36,6 +36,7 @@ def arriving(spark, scratch):
 @pytest.mark.parametrize("name, expected", [
     ("stream_stock_levels", [(1, "gin", D(35))]),
     ("stream_low_stock_alerts", [(1, D(35))]),
+    ("stream_sales_by_employee", [("Ann", D(132))]),
     ("stream_hourly_sales", [(2, D(9))]),
 ])
 def test_repeats_count_once(spark, arriving, name, expected):
