@@ -146,14 +146,12 @@ def load_bill_lines(spark: SparkSession, line_stream: DataFrame, out_dir: str, c
     Rows without a line id fail the table's key rule and go to a quarantine folder (identical
     failing rows once). Each micro-batch writes its own folder, so a replay overwrites itself.
     """
-    key = F.when(F.col("sale_detail_id").isNull(), F.xxhash64(*LINE_COLUMNS))
-    fresh = line_stream.select(*LINE_COLUMNS).withColumn("_qkey", key).dropDuplicates(["sale_detail_id", "_qkey"])
-
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.where(F.col("_qkey").isNull()).select(*LINE_COLUMNS), f"{out_dir}/bill_lines", batch_id)
-        write_batch(df.where(F.col("_qkey").isNotNull()).select(*LINE_COLUMNS), f"{out_dir}/quarantine", batch_id)
+        keyless = F.col("sale_detail_id").isNull()
+        new_rows(df.where(~keyless), f"{out_dir}/bill_lines", batch_id, ["sale_detail_id"])
+        new_rows(df.where(keyless), f"{out_dir}/quarantine", batch_id, LINE_COLUMNS)
 
-    return start(fresh, sink, checkpoint, output_mode="append", trigger=trigger)
+    return start(line_stream.select(*LINE_COLUMNS), sink, checkpoint, "append", trigger)
 
 
 def loaded_bill_lines(spark: SparkSession, out_dir: str) -> DataFrame:

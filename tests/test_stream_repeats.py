@@ -38,6 +38,7 @@ def arriving(spark, scratch):
     ("stream_low_stock_alerts", [(1, D(35))]),
     ("stream_sales_by_employee", [("Ann", D(132))]),
     ("stream_hourly_sales", [(2, D(9))]),
+    ("stream_load_bill_lines", [(1,), (2,), (3,)]),
 ])
 def test_repeats_count_once(spark, arriving, name, expected):
     out = f"{arriving}/out"
