@@ -1,6 +1,6 @@
 """Alerts for stock that stays low, kept right while bill lines and adjustments stream in.
 
-Two streams follow each other. :func:`daily_movements` keeps the net change of every product and day, and each of its
+Two streams follow each other. :func:`daily_movements` adds up the net change of every product and day, and each of its
 micro-batches writes the new totals of the days that it changed. :func:`lasting_low_alerts` reads those totals, keeps
 each product's days in its checkpointed state and writes only the alerts that are raised or withdrawn. Totals are summed
 before they are dealt by product, so a product that is on most lines costs no more than one sold every day.
@@ -20,7 +20,7 @@ from stockledger.functions import pour_bottles
 from stockledger.operators.common import bill_days
 from stockledger.operators.inventory import DAILY_STOCK_BALANCE_SQL
 from stockledger.sources.schemas import REORDER_LEVEL
-from stockledger.streaming.changelog import latest, path_exists, read_log, start, write_batch
+from stockledger.streaming.changelog import latest, new_rows, path_exists, read_log, start, write_batch
 
 _MOVEMENTS = "product_id long, day int, change long, batch long"
 _STATE = ("days array<int>, batches array<long>, changes array<long>, "
@@ -36,16 +36,27 @@ def daily_movements(recipes: DataFrame, bills: DataFrame, line_stream: DataFrame
     """
     recipe = recipes.where("ingredient_id IS NOT NULL").select(
         "drink_id", F.col("ingredient_id").alias("product_id"), F.col("quantity").alias("pours"))
-    used = (line_stream.select("sale_detail_id", "sale_id", "drink_id", "quantity").dropDuplicates(["sale_detail_id"])
-            .join(bill_days(bills), "sale_id").join(recipe, "drink_id")
-            .select("product_id", F.col("sale_date").alias("day"), (-pour_bottles("pours", "quantity")).alias("change")))
-    adjusted = (adjustment_stream.select("adjustment_id", "product_id", "adjustment_date", "quantity_change")
-                .dropDuplicates(["adjustment_id"]).where("product_id IS NOT NULL AND adjustment_date IS NOT NULL")
-                .select("product_id", F.col("adjustment_date").alias("day"), F.col("quantity_change").alias("change")))
-    hundredths = (F.col("change").cast("decimal(38,2)") * 100).cast("long")
-    totals = (used.unionByName(adjusted).groupBy("product_id", F.unix_date("day").alias("day"))
-              .agg(F.when(F.count("*") == F.count("change"), F.sum(hundredths)).alias("change")))
-    return start(totals, lambda df, batch_id: write_batch(df, out_dir, batch_id), checkpoint, trigger=trigger)
+    rows = (line_stream.select("sale_detail_id", F.lit("line").alias("kind"), "sale_id", "drink_id",
+                               F.lit(None).cast("date").alias("day"), "quantity")
+            .union(adjustment_stream.select("adjustment_id", F.lit("adjustment"), F.lit(None).cast("long"), "product_id",
+                                            "adjustment_date", "quantity_change"))
+            .toDF("id", "kind", "sale_id", "of_id", "day", "quantity"))
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        new = new_rows(df, f"{out_dir}_rows", batch_id, ["id", "kind"])
+        sold = (new.where("kind = 'line' AND of_id IS NOT NULL").drop("day").join(bill_days(bills), "sale_id")
+                .groupBy(F.col("of_id").alias("drink_id"), F.col("sale_date").alias("day"), "quantity").agg(F.count("*").alias("rows")))
+        used = sold.join(recipe, "drink_id").select("product_id", "day", (-pour_bottles("pours", "quantity")).cast("decimal(12,2)").alias("change"), "rows")
+        adjusted = (new.where("kind = 'adjustment' AND of_id IS NOT NULL AND day IS NOT NULL")
+                    .select("of_id", "day", F.col("quantity").cast("decimal(12,2)"), F.lit(1).cast("long")))
+        write_batch(used.union(adjusted).groupBy("product_id", F.unix_date("day").alias("day"))
+                    .agg(F.sum((F.col("change") * 100).cast("long") * F.col("rows")).alias("change"),
+                         F.bool_and(F.col("change").isNotNull()).alias("known")), f"{out_dir}_added", batch_id)
+        totals = (read_log(df.sparkSession, f"{out_dir}_added", batch_id).groupBy("product_id", "day")
+                  .agg(F.when(F.bool_and("known"), F.sum("change")).alias("change"), F.max("batch").alias("batch")))
+        write_batch(totals.where(F.col("batch") == batch_id).drop("batch"), out_dir, batch_id)
+
+    return start(rows, sink, checkpoint, "append", trigger)
 
 
 def low_spells(opening: int | None, changes: dict[int, int | None], level: int, last_day: int,
@@ -88,19 +99,19 @@ def lasting_low_alerts(spark: SparkSession, products: DataFrame, movements_dir:
         before = dict(zip(low_since, low_until))
         start_stock = None
         for part in parts:
-            rows = part.astype(object).where(part.notna(), None)
-            for day, change, batch, start_stock in zip(rows["day"], rows["change"], rows["batch"], rows["opening"]):
+            for day, change, batch, start_stock in zip(*(part[c].tolist() for c in ("day", "change", "batch", "opening"))):
                 if day not in known or known[day][0] <= batch:
-                    known[int(day)] = int(batch), None if change is None else int(change)
-        now = low_spells(None if start_stock is None else int(start_stock), {day: c for day, (_, c) in known.items()},
+                    known[day] = batch, None if pd.isna(change) else int(change)
+        now = low_spells(None if pd.isna(start_stock) else int(start_stock), {day: c for day, (_, c) in known.items()},
                          level * 100, end, least_days)
         state.update((list(known), [b for b, _ in known.values()], [c for _, c in known.values()],
                       list(now), list(now.values())))
         events = [(key[0], since, until, True) for since, until in now.items()
                   if since not in before or before[since] != until]
         events += [(key[0], since, None, False) for since in before if since not in now]
-        yield pd.DataFrame(events, columns=["product_id", "low_since", "low_until", "raised"]).astype(
-            {"product_id": "int64", "low_since": "int32", "low_until": "Int32", "raised": "bool"})
+        if events:
+            yield pd.DataFrame(events, columns=["product_id", "low_since", "low_until", "raised"]).astype(
+                {"product_id": "int64", "low_since": "int32", "low_until": "Int32", "raised": "bool"})
 
     events = totals.groupBy("product_id").applyInPandasWithState(
         judge, _EVENTS, _STATE, "append", GroupStateTimeout.NoTimeout)

@@ -2,7 +2,7 @@
 
 from stockledger.plans.base import table
 from stockledger.plans.streams import stream_lasting_low_stock
-from stockledger.streaming.changelog import read_log
+from stockledger.streaming.changelog import path_exists, read_log
 from stockledger.streaming.lasting_low import STREAM_LASTING_LOW_STOCK_SQL, low_spells
 
 from helpers import df_rows, sql_rows
@@ -29,6 +29,7 @@ def test_rows_that_arrive_late_after_a_restart_move_and_withdraw_alerts(spark, s
         events[late] = read_log(spark, f"{scratch}/out/alerts")
     assert df_rows(got) == sql_rows(sf_small, STREAM_LASTING_LOW_STOCK_SQL)
     assert events[True].where("NOT raised").count() > 0
+    assert not path_exists(spark, f"{scratch}/out/_movements_checkpoint/state")  # no id is held in memory
 
 
 def test_without_movements_nothing_is_reported(spark, sf_small, scratch):
