@@ -1,44 +1,39 @@
 """Daily and monthly sales that stay right while bills are corrected and deleted.
 
-State keeps the winning change of each bill. When another change wins, it comes out together with the one that
-it replaces, and the sink turns both into images of the bill: what the old image added to its day is taken back, and
-what the new one holds is added. A late change that doesn't win comes out as nothing.
+Each micro-batch logs the bills whose winning change is another one than before, with both changes, and turns them into
+images of the bill: what the old image added to its day is taken back, and what the new one holds is added. A late
+change that doesn't win isn't logged. Earlier winners are joined from the log like any table, so none are held in memory.
 
 Each micro-batch writes the state of all days, one row a day, from the state that the batch before it left. So a
-batch that is run again gives the same, and no earlier log is read.
+batch that is run again gives the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions import money, month_of, wide
 from stockledger.operators.common import distinct_bills
 from stockledger.plans.incremental import exists, file_system
-from stockledger.streaming.changelog import start, write_batch
+from stockledger.streaming.changelog import read_log, start, write_batch
 
 #: What became of a bill: as it was opened, with another tip, or deleted.
 OPENED, TIP, DELETED = 0, 1, 2
-_CHANGE = "sale_id long, before int, before_cents long, after int, after_cents long"
-_STATE = "seq int, at long, update_id long, kind int, cents long"
 
 
-def _settle(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """The change of one bill's winner, if these changes hold a better one."""
-    before = best = state.get if state.exists else None
-    for batch in batches:
-        for seq, at, update_id, deleted, cents in zip(*(batch[c] for c in ("seq", "at", "update_id", "deleted", "cents"))):
-            if best is None or (seq, at, update_id) > tuple(best[:3]):
-                best = (int(seq), int(at), int(update_id), DELETED if deleted else TIP, None if pd.isna(cents) else int(cents))
-    if best != before:
-        state.update(best)
-        old = before[3:] if before else (OPENED, None)
-        out = pd.DataFrame([(*key, *old, *best[3:])], columns=["sale_id", "before", "before_cents", "after", "after_cents"])
-        yield out.astype({"before_cents": "Int64", "after_cents": "Int64"})
+def _new_winners(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Log and return ``sale_id, before, after`` of each bill for which these changes hold a better one than all before."""
+    best = df.groupBy("sale_id").agg(F.max(F.struct("seq", "at", "update_id", "kind", "cents")).alias("after"))
+    earlier = read_log(df.sparkSession, root, batch_id - 1) if batch_id else None
+    if earlier is None:
+        won = best.withColumn("before", F.lit(None).cast(best.schema["after"].dataType))
+    else:
+        rank = {side: F.struct(*(f"{side}.{c}" for c in ("seq", "at", "update_id"))) for side in ("before", "after")}
+        won = (best.join(earlier.groupBy("sale_id").agg(F.max("after").alias("before")), "sale_id", "left")
+               .where(F.col("before").isNull() | (rank["after"] > rank["before"])))
+    write_batch(won.select("sale_id", "before", "after"), root, batch_id)
+    return df.sparkSession.read.parquet(f"{root}/batch={batch_id}")
 
 
 def _day_sums(rows: DataFrame, sign: Column) -> DataFrame:
@@ -51,7 +46,8 @@ def _day_sums(rows: DataFrame, sign: Column) -> DataFrame:
 def _images(bills: DataFrame, changes: DataFrame) -> DataFrame:
     """Rows of the changed bills before (sign -1) and after (sign 1) the change; equal rows of a bill appear once."""
     both = F.inline(F.array(*(
-        F.struct(F.lit(sign).alias("sign"), F.col(side).alias("kind"), F.col(f"{side}_cents").alias("cents"))
+        F.struct(F.lit(sign).alias("sign"), F.coalesce(f"{side}.kind", F.lit(OPENED)).alias("kind"),
+                 F.col(f"{side}.cents").alias("cents"))
         for sign, side in ((-1, "before"), (1, "after")))))
     new_tip = money(F.col("cents").cast("decimal(20,0)") / 100)
     changed = F.col("kind") == TIP
@@ -76,17 +72,18 @@ def corrected_sales(spark: SparkSession, bills: DataFrame, change_stream: DataFr
     ``seq`` wins, then the latest, then the one with the highest id. Changes without a ``sale_id`` are ignored, and
     changes to unknown bills change nothing. ``bills`` must be the same table at every restart.
     """
-    bills, days = distinct_bills(bills), f"{out_dir}/days"
+    days = f"{out_dir}/days"
     if not exists(spark, f"{days}/batch=-1/_SUCCESS"):
-        write_batch(_day_sums(bills, F.lit(1)).withColumn("updated", F.lit(True)), days, -1)
+        write_batch(_day_sums(distinct_bills(bills), F.lit(1)).withColumn("updated", F.lit(True)), days, -1)
     changes = (change_stream.where("sale_id IS NOT NULL")
-               .select("sale_id", "seq", F.unix_micros("updated_at").alias("at"), "update_id", "deleted",
-                       (F.col("tip") * 100).cast("long").alias("cents"))
-               .groupBy("sale_id").applyInPandasWithState(_settle, _CHANGE, _STATE, "update", "NoTimeout"))
+               .select("sale_id", "seq", F.unix_micros("updated_at").alias("at"), "update_id",
+                       F.when(F.col("deleted"), DELETED).otherwise(TIP).alias("kind"),
+                       (F.col("tip") * 100).cast("long").alias("cents")))
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        won = _new_winners(df, f"{out_dir}/winners", batch_id)
         last = spark.read.parquet(f"{days}/batch={_last_batch(spark, days, batch_id)}")
-        moved = _day_sums(_images(bills, df), F.col("sign")).withColumn("updated", F.lit(True))
+        moved = _day_sums(_images(bills, won), F.col("sign")).withColumn("updated", F.lit(True))
         now = (last.withColumn("updated", F.lit(False)).unionByName(moved).groupBy("sale_date")
                .agg(F.sum("bills").alias("bills"), F.sum("known").alias("known"), wide(F.sum("total")).alias("total"),
                     F.max("updated").alias("updated")))
@@ -94,7 +91,7 @@ def corrected_sales(spark: SparkSession, bills: DataFrame, change_stream: DataFr
         write_batch(_report(spark.read.parquet(f"{days}/batch={batch_id}"), month_of("sale_date").alias("month")),
                     f"{out_dir}/months", batch_id)
 
-    return start(changes, sink, checkpoint, trigger=trigger)
+    return start(changes, sink, checkpoint, "append", trigger)
 
 
 def _report(days: DataFrame, label: Column) -> DataFrame:

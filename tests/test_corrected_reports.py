@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockledger.operators.changes import apply_tip_updates
 from stockledger.operators.reports import daily_sales, top_monthly_sales
+from stockledger.streaming.changelog import path_exists
 from stockledger.streaming.corrections import corrected_daily_sales, corrected_monthly_sales, corrected_sales
 from tests.helpers import df_rows
 from tests.rows import make
@@ -39,3 +40,16 @@ def test_reports_follow_any_mix_of_changes(spark, scratch):
         left = apply_tip_updates(bills, seen.drop("deleted")).join(gone, "sale_id", "left_anti")
         assert df_rows(corrected_daily_sales(spark, f"{scratch}/out")) == df_rows(daily_sales(left))
         assert df_rows(corrected_monthly_sales(spark, f"{scratch}/out")) == df_rows(top_monthly_sales(left))
+
+
+def test_winning_changes_are_remembered_without_state_in_memory(spark, scratch):
+    day = dt.date(2024, 5, 1)
+    bills = make(spark, "bills", [{"sale_id": i, "sale_date": day, "sale_total": 5, "tip": 0, "total_amount": 5} for i in (1, 2)])
+    at = dt.datetime(2024, 6, 1)
+    # Made-up changes: bill 1 is deleted, then an older change of it arrives with a new tip for bill 2.
+    for changes in ([(1, 1, 2, None, at, True)], [(2, 1, 1, Decimal(3), at, False), (3, 2, 1, Decimal(2), at, False)]):
+        spark.createDataFrame(changes, CHANGES).write.mode("append").parquet(f"{scratch}/changes")
+        corrected_sales(spark, bills, spark.readStream.schema(CHANGES).parquet(f"{scratch}/changes"), f"{scratch}/out",
+                        f"{scratch}/checkpoint").awaitTermination()
+    assert df_rows(corrected_daily_sales(spark, f"{scratch}/out")) == [(day, Decimal(7))]
+    assert not path_exists(spark, f"{scratch}/checkpoint/state")
