@@ -36,18 +36,18 @@ def daily_movements(recipes: DataFrame, bills: DataFrame, line_stream: DataFrame
     """
     recipe = recipes.where("ingredient_id IS NOT NULL").select(
         "drink_id", F.col("ingredient_id").alias("product_id"), F.col("quantity").alias("pours"))
-    rows = (line_stream.select("sale_detail_id", F.lit("line").alias("kind"), "sale_id", "drink_id",
+    rows = (line_stream.select("sale_detail_id", F.lit(True).alias("sold"), "sale_id", "drink_id",
                                F.lit(None).cast("date").alias("day"), "quantity")
-            .union(adjustment_stream.select("adjustment_id", F.lit("adjustment"), F.lit(None).cast("long"), "product_id",
+            .union(adjustment_stream.select("adjustment_id", F.lit(False), F.lit(None).cast("long"), "product_id",
                                             "adjustment_date", "quantity_change"))
-            .toDF("id", "kind", "sale_id", "of_id", "day", "quantity"))
+            .toDF("id", "sold", "sale_id", "of_id", "day", "quantity"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        new = new_rows(df, f"{out_dir}_rows", batch_id, ["id", "kind"])
-        sold = (new.where("kind = 'line' AND of_id IS NOT NULL").drop("day").join(bill_days(bills), "sale_id")
-                .groupBy(F.col("of_id").alias("drink_id"), F.col("sale_date").alias("day"), "quantity").agg(F.count("*").alias("rows")))
-        used = sold.join(recipe, "drink_id").select("product_id", "day", (-pour_bottles("pours", "quantity")).cast("decimal(12,2)").alias("change"), "rows")
-        adjusted = (new.where("kind = 'adjustment' AND of_id IS NOT NULL AND day IS NOT NULL")
+        new = new_rows(df, f"{out_dir}_rows", batch_id, ["id", "sold"])
+        lines = (new.where("sold AND of_id IS NOT NULL").drop("day").join(bill_days(bills), "sale_id")
+                 .groupBy(F.col("of_id").alias("drink_id"), F.col("sale_date").alias("day"), "quantity").agg(F.count("*").alias("rows")))
+        used = lines.join(recipe, "drink_id").select("product_id", "day", (-pour_bottles("pours", "quantity")).cast("decimal(12,2)").alias("change"), "rows")
+        adjusted = (new.where("NOT sold AND of_id IS NOT NULL AND day IS NOT NULL")
                     .select("of_id", "day", F.col("quantity").cast("decimal(12,2)"), F.lit(1).cast("long")))
         write_batch(used.union(adjusted).groupBy("product_id", F.unix_date("day").alias("day"))
                     .agg(F.sum((F.col("change") * 100).cast("long") * F.col("rows")).alias("change"),

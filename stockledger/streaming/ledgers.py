@@ -19,10 +19,10 @@ _DELTA = T.DecimalType(38, 2)
 
 
 def stock_rows(line_stream: DataFrame, adjustment_stream: DataFrame) -> DataFrame:
-    """Bill lines and adjustments as one stream: ``kind, id``, the drink or product they are ``of_id``, and ``quantity``."""
-    return (line_stream.select("sale_detail_id", F.lit("line").alias("kind"), "drink_id", "quantity")
-            .union(adjustment_stream.select("adjustment_id", F.lit("adjustment"), "product_id", "quantity_change"))
-            .toDF("id", "kind", "of_id", "quantity"))
+    """Bill lines (``sold``) and adjustments as one stream: ``id, sold``, the drink or product they are ``of_id``, and ``quantity``."""
+    return (line_stream.select("sale_detail_id", F.lit(True).alias("sold"), "drink_id", "quantity")
+            .union(adjustment_stream.select("adjustment_id", F.lit(False), "product_id", "quantity_change"))
+            .toDF("id", "sold", "of_id", "quantity"))
 
 
 def stock_deltas(recipes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -32,10 +32,10 @@ def stock_deltas(recipes: DataFrame, rows: DataFrame) -> DataFrame:
     NULL while n != nn. Equal quantities of a drink or product are counted before they are posted.
     """
     recipe = recipes.select("drink_id", F.col("ingredient_id").alias("product_id"), F.col("quantity").alias("pours"))
-    counted = rows.where("of_id IS NOT NULL").groupBy("kind", "of_id", "quantity").agg(F.count(F.lit(1)).alias("rows"))
-    usage = (counted.where("kind = 'line'").join(recipe, F.col("of_id") == F.col("drink_id")).where("product_id IS NOT NULL")
+    counted = rows.where("of_id IS NOT NULL").groupBy("sold", "of_id", "quantity").agg(F.count(F.lit(1)).alias("rows"))
+    usage = (counted.where("sold").join(recipe, F.col("of_id") == F.col("drink_id")).where("product_id IS NOT NULL")
              .select("product_id", (-pour_bottles("pours", counted["quantity"])).cast("decimal(12,2)").alias("d"), "rows"))
-    adjusted = counted.where("kind = 'adjustment'").select("of_id", F.col("quantity").cast("decimal(12,2)"), "rows")
+    adjusted = counted.where("NOT sold").select("of_id", F.col("quantity").cast("decimal(12,2)"), "rows")
     return (usage.union(adjusted).groupBy("product_id")
             .agg(F.sum(F.col("d") * F.col("rows").cast("decimal(18,0)")).cast(_DELTA).alias("s"), F.sum("rows").alias("n"),
                  F.sum(F.when(F.col("d").isNotNull(), F.col("rows")).otherwise(0)).alias("nn")))
@@ -57,13 +57,14 @@ def stock_levels(spark: SparkSession, products: DataFrame, recipes: DataFrame, l
     opening = products.select("product_id", "name", "quantity")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(stock_deltas(recipes, new_rows(df, f"{out_dir}/rows", batch_id, ["id", "kind"])), f"{out_dir}/deltas", batch_id)
+        write_batch(stock_deltas(recipes, new_rows(df, f"{out_dir}/rows", batch_id, ["id", "sold"])), f"{out_dir}/deltas", batch_id)
         deltas = read_log(spark, f"{out_dir}/deltas", batch_id)
         running = (deltas.groupBy("product_id").agg(F.sum("s").cast(_DELTA).alias("s"), F.sum("n").alias("n"),
                                                     F.sum("nn").alias("nn"), F.max("batch").alias("batch"))
                    .where(F.col("batch") == batch_id))
-        changed = _posted(running, opening, "product_id", "quantity", ["name"])
+        write_batch(_posted(running, opening, "product_id", "quantity", ["name"]), f"{out_dir}/stock", batch_id)
         if alert_level is not None:
+            changed = read_log(spark, f"{out_dir}/stock").where(F.col("batch") == batch_id)
             before = current(spark, f"{out_dir}/stock", ["product_id"], ["name", "quantity"], base=opening,
                              up_to=batch_id - 1).withColumnRenamed("quantity", "_before").drop("name")
             def low(c: str):
@@ -72,7 +73,6 @@ def stock_levels(spark: SparkSession, products: DataFrame, recipes: DataFrame, l
                       .select("product_id", "quantity",
                               F.when(low("quantity"), "enter").otherwise("leave").alias("event")))
             write_batch(events, f"{out_dir}/alerts", batch_id)
-        write_batch(changed, f"{out_dir}/stock", batch_id)
 
     return start(stock_rows(line_stream, adjustment_stream), sink, checkpoint, "append", trigger)
 

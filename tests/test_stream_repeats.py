@@ -48,3 +48,9 @@ def test_repeats_count_once(spark, arriving, name, expected):
         found = found.select("sale_detail_id") if name == "stream_load_bill_lines" else found
         assert sorted(map(tuple, found.collect())) == expected
     assert not path_exists(spark, f"{out}/_checkpoint/state")
+
+
+def test_rows_are_remembered_as_numbers(spark, arriving):
+    streams.stream_low_stock_alerts(spark, arriving, f"{arriving}/out")
+    remembered = spark.read.parquet(f"{arriving}/out/rows")
+    assert "string" not in dict(remembered.dtypes).values()
