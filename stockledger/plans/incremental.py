@@ -78,7 +78,8 @@ def _new_rows(spark: SparkSession, store: str, lines: DataFrame, adjustments: Da
     rows = (lines.select(F.lit(_LINE).alias("kind"), F.col("sale_detail_id").alias("id"),
                          F.col("drink_id").alias("of_id"), "quantity", F.col(batch_col).alias("batch_id"))
             .union(adjustments.select(F.lit(_ADJUSTMENT), "adjustment_id", "product_id", "quantity_change", batch_col)))
-    first = rows.join(places, "batch_id").groupBy(*_POSTED).agg(F.min("place").alias("place")).alias("new")
+    # The list of batches is short, while one batch may hold most rows: a shuffle by batch would put them into one task.
+    first = rows.join(F.broadcast(places), "batch_id").groupBy(*_POSTED).agg(F.min("place").alias("place")).alias("new")
     posted = _merged(spark, store).where(F.col("kind") != _CHANGE).select(*_POSTED).alias("old")
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in _POSTED]
     return first.join(posted, same, "left_anti")
