@@ -66,17 +66,20 @@ def archive_sales(archive: DataFrame, deleted: DataFrame) -> DataFrame:
 
 
 def bill_references(lines: DataFrame, patron_orders: DataFrame, requested: DataFrame) -> DataFrame:
-    """Per requested ``sale_id``: distinct bill lines and customer orders that refer to it."""
-    line_refs = (lines.select("sale_id", "sale_detail_id").where(F.col("sale_id").isNotNull())
-                 .join(requested, "sale_id", "left_semi")
-                 .groupBy("sale_id").agg(F.countDistinct("sale_detail_id").alias("line_refs")))
-    order_refs = (patron_orders.select("sale_id").where(F.col("sale_id").isNotNull())
-                  .join(requested, "sale_id", "left_semi")
-                  .groupBy("sale_id").agg(F.count(F.lit(1)).alias("order_refs")))
-    return (requested.join(line_refs, "sale_id", "left").join(order_refs, "sale_id", "left")
-            .select("sale_id",
-                    F.coalesce("line_refs", F.lit(0)).alias("line_refs"),
-                    F.coalesce("order_refs", F.lit(0)).alias("order_refs")))
+    """Per requested ``sale_id``: distinct bill lines and customer orders that refer to it.
+
+    All three are counted in one aggregation, which takes a task far less memory than joining them.
+    """
+    none = F.lit(None).cast("long")
+    rows = (requested.select("sale_id", F.lit(True).alias("asked"), none.alias("line"), F.lit(0).alias("order"))
+            .unionAll(lines.where(F.col("sale_id").isNotNull())
+                      .select("sale_id", F.lit(False), "sale_detail_id", F.lit(0)))
+            .unionAll(patron_orders.where(F.col("sale_id").isNotNull())
+                      .select("sale_id", F.lit(False), none, F.lit(1))))
+    return (rows.groupBy("sale_id")
+            .agg(F.countDistinct("line").alias("line_refs"), F.sum("order").alias("order_refs"),
+                 F.max("asked").alias("asked"))
+            .where("asked").drop("asked"))
 
 
 def restrict_delete(bills: DataFrame, lines: DataFrame, patron_orders: DataFrame,
@@ -86,7 +89,7 @@ def restrict_delete(bills: DataFrame, lines: DataFrame, patron_orders: DataFrame
     Bills with a NULL date are not requested. A bill is blocked while any bill line or
     customer order still carries its id.
     """
-    requested = bills.where(F.col("sale_date") < F.lit(cutoff)).select("sale_id").distinct()
+    requested = bills.where(F.col("sale_date") < F.lit(cutoff)).select("sale_id")
     refs = bill_references(lines, patron_orders, requested)
     return refs.withColumn("blocked", (F.col("line_refs") + F.col("order_refs")) > 0)
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from stockledger.operators import changes
 from stockledger.plans import incremental
 from tests.rows import make
 
@@ -28,3 +31,12 @@ def test_one_large_batch_is_not_merged_by_one_task(spark, scratch, large_tables)
     found = plan(incremental._new_rows(spark, scratch, lines, adjustments, places, "batch_id"))
     assert "hashpartitioning(id" in found or "hashpartitioning(kind" in found
     assert "hashpartitioning(batch_id" not in found
+
+
+def test_references_to_bills_are_counted_without_joins(spark, large_tables):
+    bills = make(spark, "bills", [{"sale_id": i, "sale_date": dt.date(2022, 1, 1)} for i in (1, 1, 2, None)])
+    lines = make(spark, "bill_lines", [{"sale_detail_id": i, "sale_id": s} for i, s in ((5, 1), (5, 1), (6, 1), (7, 3), (8, None))])
+    orders = make(spark, "patron_orders", [{"sale_id": 1}, {"sale_id": 1}, {"sale_id": 3}, {}])
+    found = changes.restrict_delete(bills, lines, orders, dt.date(2023, 1, 1))
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 2, True), (2, 0, 0, False), (None, 0, 0, False)}
+    assert found.count() == 3 and "Join" not in plan(found)
