@@ -31,10 +31,13 @@ def sales_fact_table(lines: DataFrame, bills: DataFrame, drinks: DataFrame, staf
 
     Lines are kept when their bill, drink or employee is missing.
     """
-    facts = (lines.select(*LINE_COLUMNS).distinct()
-             .join(bill_days(bills), "sale_id", "left")
-             .join(drinks.select("drink_id", F.col("name").alias("drink_name")), "drink_id", "left")
-             .join(staff.select("employee_id", F.col("name").alias("employee_name")), "employee_id", "left"))
+    # Rows of one month meet in few tasks, so each month is written to few files, and a large month is still split.
+    # Names come last: the menu and the staff list stay small while sales grow, so no line is shuffled for or with them.
+    by_month = (lines.select(*LINE_COLUMNS).distinct().join(bill_days(bills), "sale_id", "left")
+                .withColumn("sale_month", month_of("sale_date")).hint("rebalance", "sale_month"))
+    facts = (by_month
+             .join(F.broadcast(drinks.select("drink_id", F.col("name").alias("drink_name"))), "drink_id", "left")
+             .join(F.broadcast(staff.select("employee_id", F.col("name").alias("employee_name"))), "employee_id", "left"))
     return facts.select("sale_detail_id", "sale_id", "sale_date", "drink_id", "drink_name",
                         "employee_id", "employee_name", "quantity", "unit_price",
                         line_value().alias("line_value"))

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from stockledger.operators import changes
+from stockledger.operators import changes, sales
 from stockledger.plans import incremental
 from tests.rows import make
 
@@ -40,3 +40,9 @@ def test_references_to_bills_are_counted_without_joins(spark, large_tables):
     found = changes.restrict_delete(bills, lines, orders, dt.date(2023, 1, 1))
     assert {tuple(r) for r in found.collect()} == {(1, 2, 2, True), (2, 0, 0, False), (None, 0, 0, False)}
     assert found.count() == 3 and "Join" not in plan(found)
+
+
+def test_sales_facts_are_not_shuffled_for_names(spark, large_tables):
+    t = {name: make(spark, name, [{}]) for name in ("bill_lines", "bills", "drinks", "staff")}
+    found = plan(sales.sales_fact_table(t["bill_lines"], t["bills"], t["drinks"], t["staff"]))
+    assert "hashpartitioning(sale_id" in found and found.count("SortMergeJoin") == 1
