@@ -36,9 +36,10 @@ def children_first(tables: Sequence[str], references: Sequence[tuple]) -> tuple[
 
 def _kept_references(rows: DataFrame, key: str | None, gone: DataFrame | None, edges: Sequence[tuple]) -> DataFrame:
     """How many different rows that stay refer to each id, over all of a table's references."""
-    stay = rows.distinct()
+    stay = rows
     if gone is not None:
         stay = stay.join(gone.withColumnRenamed("id", key), key, "left_anti")
+    stay = stay.distinct()  # after the join, which has brought copies together already
     found = F.inline(F.array(*(F.struct(F.lit(parent).alias("parent"), F.col(column).alias("id")) for _, column, parent, _ in edges)))
     return stay.select(found).where("id IS NOT NULL").groupBy("parent", "id").agg(F.count(F.lit(1)).alias("n"))
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from stockledger.operators import changes, sales
-from stockledger.plans import incremental
+from stockledger.plans import incremental, requests
 from tests.rows import make
 
 
@@ -46,3 +46,12 @@ def test_sales_facts_are_not_shuffled_for_names(spark, large_tables):
     t = {name: make(spark, name, [{}]) for name in ("bill_lines", "bills", "drinks", "staff")}
     found = plan(sales.sales_fact_table(t["bill_lines"], t["bills"], t["drinks"], t["staff"]))
     assert "hashpartitioning(sale_id" in found and found.count("SortMergeJoin") == 1
+
+
+def test_rows_to_delete_are_shuffled_once(spark, large_tables):
+    rows = make(spark, "patron_orders", [{"customer_order_id": i, "sale_id": 1} for i in (1, 1, 2, 3)])
+    gone = spark.createDataFrame([(3,)], "id long")
+    edges = [("patron_orders", "sale_id", "bills", "sale_id")]
+    found = requests._kept_references(rows, "customer_order_id", gone, edges)
+    assert [tuple(r) for r in found.collect()] == [("bills", 1, 2)]
+    assert plan(found).split("Initial Plan")[-1].count("Exchange") == 3
