@@ -175,13 +175,14 @@ def quarantine_bill_lines(lines: DataFrame, bills: DataFrame, drinks: DataFrame,
     Rules, in order: repeated_id, null_sale, unknown_sale, unknown_drink, unknown_employee,
     null_value. A NULL drink or employee passes.
     """
+    # The menu and the staff list stay small while sales grow, so no shuffle of the lines is spent on them.
     flagged = dedupe_bill_lines(lines)
     known_sale = bills.select("sale_id").distinct().withColumn("_sale_ok", F.lit(True))
     known_drink = drinks.select("drink_id").distinct().withColumn("_drink_ok", F.lit(True))
     known_emp = staff.select("employee_id").distinct().withColumn("_emp_ok", F.lit(True))
     checked = (flagged.join(known_sale, "sale_id", "left")
-               .join(known_drink, "drink_id", "left")
-               .join(known_emp, "employee_id", "left"))
+               .join(F.broadcast(known_drink), "drink_id", "left")
+               .join(F.broadcast(known_emp), "employee_id", "left"))
     reason = (F.when(F.col("conflict"), "repeated_id")
               .when(F.col("sale_id").isNull(), "null_sale")
               .when(F.col("_sale_ok").isNull(), "unknown_sale")

@@ -55,3 +55,9 @@ def test_rows_to_delete_are_shuffled_once(spark, large_tables):
     found = requests._kept_references(rows, "customer_order_id", gone, edges)
     assert [tuple(r) for r in found.collect()] == [("bills", 1, 2)]
     assert plan(found).split("Initial Plan")[-1].count("Exchange") == 3
+
+
+def test_checked_lines_are_not_shuffled_for_the_menu_or_the_staff_list(spark, large_tables):
+    t = {name: make(spark, name, [{}]) for name in ("bill_lines", "bills", "drinks", "staff")}
+    found = plan(changes.quarantine_bill_lines(t["bill_lines"], t["bills"], t["drinks"], t["staff"]))
+    assert "hashpartitioning(sale_id" in found and found.count("SortMergeJoin") == 1
