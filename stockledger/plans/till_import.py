@@ -47,10 +47,9 @@ def number_lines(lines: DataFrame, id_map: DataFrame, highest: int) -> tuple[Dat
 
     ``id_map`` has the ``sale_id`` of each ``till_ref``. Lines are numbered by bill, then by ``line_ref``.
     """
-    copies = lines.distinct()
-    linked = copies.join(id_map.select("till_ref", "sale_id"), "till_ref")
+    linked = lines.distinct().join(id_map.select("till_ref", "sale_id"), "till_ref")
     return (assign_ids(linked, ["sale_id", "line_ref"], "sale_detail_id", highest),
-            copies.join(id_map, "till_ref", "left_anti"))
+            lines.join(id_map, "till_ref", "left_anti").distinct())
 
 
 def import_till_sales(spark: SparkSession, target: str, bills: DataFrame, lines: DataFrame, out: str) -> DataFrame:
@@ -62,6 +61,8 @@ def import_till_sales(spark: SparkSession, target: str, bills: DataFrame, lines:
     """
     staged = {name: f"{out}/staged/{name}" for name in ("bills", "bill_lines")}
     if not incremental.exists(spark, f"{out}/staged/_complete"):
+        # Both are read several times; what they come from may be costly to compute.
+        bills, lines = save(bills, f"{out}/received/bills"), save(lines, f"{out}/received/bill_lines")
         numbered, conflicting = number_bills(bills, _highest(read_table(spark, target, "bills"), "sale_id"))
         id_map = save(numbered, f"{out}/id_map")
         save(conflicting, f"{out}/quarantine/bills")

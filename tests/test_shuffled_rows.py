@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from stockledger.operators import changes, sales
-from stockledger.plans import incremental, requests
+from stockledger.plans import incremental, requests, till_import
 from tests.rows import make
 
 
@@ -57,6 +57,26 @@ def test_rows_to_delete_are_shuffled_once(spark, large_tables):
     assert plan(found).split("Initial Plan")[-1].count("Exchange") == 3
 
 
+def test_imported_rows_are_computed_once(spark, scratch):
+    seen = {name: spark.sparkContext.accumulator(0) for name in ("bills", "lines")}
+
+    def counted(name, rows, schema):
+        def count(parts, total=seen[name]):
+            for part in parts:
+                total.add(part.num_rows)
+                yield part
+        return spark.createDataFrame(rows, schema).mapInArrow(count, schema)
+
+    for name in ("products", "recipes", "bills", "bill_lines"):
+        make(spark, name, []).write.parquet(f"{scratch}/tables/{name}")
+    bills = counted("bills", [("a", None, None, None), ("b", None, None, None)],
+                    "till_ref string, sale_date date, sale_total decimal(10,2), total_amount decimal(10,2)")
+    lines = counted("lines", [(1, "a", 1, 1, None, 1), (2, "c", 1, 1, None, 1), (3, "b", 1, 1, None, 1)],
+                    "line_ref long, till_ref string, drink_id long, quantity int, unit_price decimal(10,2), employee_id long")
+    assert till_import.import_till_sales(spark, f"{scratch}/tables", bills, lines, f"{scratch}/import").count() == 2
+    assert (seen["bills"].value, seen["lines"].value) == (2, 3)
+
+
 def test_checked_lines_are_not_shuffled_for_the_menu_or_the_staff_list(spark, large_tables):
     t = {name: make(spark, name, [{}]) for name in ("bill_lines", "bills", "drinks", "staff")}
     found = plan(changes.quarantine_bill_lines(t["bill_lines"], t["bills"], t["drinks"], t["staff"]))
