@@ -8,6 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: A table with more rows than this is dealt out to all shuffle partitions.
+LARGE_TABLE_ROWS = 1_000_000
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a large table out by ``key`` to all shuffle partitions of the session; a smaller one stays as it is.
+
+    Adaptive execution merges partitions by their compressed bytes. Ids compress so well that a merged partition
+    may hold tens of millions of rows, which one task then sorts or counts in memory. Partitions whose number is
+    given aren't merged, nor are those that are joined to them.
+    """
+    if rows.count() <= LARGE_TABLE_ROWS:
+        return rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def distinct_bills(bills: DataFrame) -> DataFrame:
     """Bills with identical repeated rows collapsed; differing rows of one id are all kept.
 

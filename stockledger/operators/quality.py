@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.operators.common import spread
 from stockledger.sources.schemas import ENUMS, FOREIGN_KEYS, LENGTH_LIMITS, PRIMARY_KEYS
 
 VIOLATION_COLUMNS = ("table_name", "column_name", "rule", "bad_value", "row_count")
@@ -53,12 +54,14 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Non-NULL reference values absent from their parent key (rule 'orphan')."""
     parts = []
+    parents = {(parent, key) for child, _, parent, key in FOREIGN_KEYS if child in tables and parent in tables}
+    known = {parent: spread(tables[parent].select(key), key) for parent, key in parents}
     for child, column, parent, key in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         counts = (tables[child].where(F.col(column).isNotNull())
                   .groupBy(column).agg(F.count(F.lit(1)).alias("row_count")))
-        parent_keys = tables[parent].select(F.col(key).alias(column))
+        parent_keys = known[parent].select(F.col(key).alias(column))
         orphans = counts.join(parent_keys, column, "left_anti")
         parts.append(_violation(orphans, child, column, "orphan", F.col(column)))
     return _union(parts, tables)

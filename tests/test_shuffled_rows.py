@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from stockledger.operators import changes, sales
+from stockledger.operators import changes, common, quality, sales
 from stockledger.plans import incremental, requests, till_import
 from tests.rows import make
 
@@ -20,6 +20,12 @@ def large_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+@pytest.fixture()
+def few_rows_are_many(monkeypatch):
+    """Tables of more than one row are treated as large ones."""
+    monkeypatch.setattr(common, "LARGE_TABLE_ROWS", 1)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -81,3 +87,16 @@ def test_checked_lines_are_not_shuffled_for_the_menu_or_the_staff_list(spark, la
     t = {name: make(spark, name, [{}]) for name in ("bill_lines", "bills", "drinks", "staff")}
     found = plan(changes.quarantine_bill_lines(t["bill_lines"], t["bills"], t["drinks"], t["staff"]))
     assert "hashpartitioning(sale_id" in found and found.count("SortMergeJoin") == 1
+
+
+def tasks(df) -> int:
+    """How many tasks the last step of a query has once adaptive execution has merged partitions."""
+    return df.rdd.getNumPartitions()
+
+
+def test_references_to_a_large_table_are_checked_by_all_tasks(spark, large_tables, few_rows_are_many):
+    bills = make(spark, "bills", [{"sale_id": i} for i in (1, 1, 2, None)])
+    orders = make(spark, "patron_orders", [{"sale_id": i} for i in (1, 3, 3, None)])
+    found = quality.check_foreign_keys({"bills": bills, "patron_orders": orders})
+    assert [tuple(r) for r in found.collect()] == [("patron_orders", "sale_id", "orphan", "3", 2)]
+    assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
