@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions import line_value, money, same
-from stockledger.operators.common import distinct_bills, distinct_lines
+from stockledger.operators.common import distinct_bills, distinct_lines, spread
 from stockledger.sources.schemas import SCHEMAS
 
 
@@ -139,7 +139,7 @@ def apply_tip_updates(bills: DataFrame, updates: DataFrame) -> DataFrame:
     Rows that become identical appear once. Applying the same feed again changes nothing.
     """
     winners = winning_tip_updates(updates).select("sale_id", "new_tip", F.lit(True).alias("_hit"))
-    merged = bills.select(*BILL_COLUMNS).join(winners, "sale_id", "left")
+    merged = spread(bills.select(*BILL_COLUMNS), "sale_id").join(winners, "sale_id", "left")
     hit = F.col("_hit").isNotNull()
     return (merged.select(
         "sale_id", "sale_date", "sale_total",

@@ -100,3 +100,11 @@ def test_references_to_a_large_table_are_checked_by_all_tasks(spark, large_table
     found = quality.check_foreign_keys({"bills": bills, "patron_orders": orders})
     assert [tuple(r) for r in found.collect()] == [("patron_orders", "sale_id", "orphan", "3", 2)]
     assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_tips_of_a_large_table_are_merged_by_all_tasks(spark, large_tables, few_rows_are_many):
+    bills = make(spark, "bills", [{"sale_id": i, "sale_total": 5, "tip": 1} for i in (1, 1, 2, None)])
+    updates = make(spark, "tip_updates", [{"update_id": 1, "sale_id": 1, "seq": 1, "tip": 2}])
+    found = changes.apply_tip_updates(bills, updates)
+    assert {(r.sale_id, r.tip, r.total_amount) for r in found.collect()} == {(1, 2, 7), (2, 1, None), (None, 1, None)}
+    assert found.count() == 3 and tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
