@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 #: A table with more rows than this is dealt out to all shuffle partitions.
-LARGE_TABLE_ROWS = 1_000_000
+LARGE_TABLE_ROWS = 10_000_000
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -44,7 +44,7 @@ def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table, key in PRIMARY_KEYS.items():
         if table not in tables:
             continue
-        counts = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = spread(tables[table].select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
         bad = counts.where(F.col(key).isNull() | (F.col("row_count") > 1))
         rule = F.when(F.col(key).isNull(), "null_key").otherwise("duplicate_key")
         parts.append(_violation(bad, table, key, rule, F.col(key)))

@@ -43,7 +43,8 @@ def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Run every rule, write the violations, and split each table into clean and quarantined rows."""
     out = output_dir(spark, "validate_tables", out_dir, data_dir)
     t = _all(spark, data_dir)
-    violations = save(ops.all_violations(t), f"{out}/violations")
+    # Each table is compared with the violations, so they are gathered in a few files.
+    violations = save(ops.all_violations(t).hint("rebalance"), f"{out}/violations")
     writes = []
     for name, df in t.items():
         clean, quarantined = ops.split_failing_rows(name, df, violations)

@@ -108,3 +108,10 @@ def test_tips_of_a_large_table_are_merged_by_all_tasks(spark, large_tables, few_
     found = changes.apply_tip_updates(bills, updates)
     assert {(r.sale_id, r.tip, r.total_amount) for r in found.collect()} == {(1, 2, 7), (2, 1, None), (None, 1, None)}
     assert found.count() == 3 and tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_repeated_keys_of_a_large_table_are_counted_by_all_tasks(spark, few_rows_are_many):
+    bills = make(spark, "bills", [{"sale_id": i} for i in (1, 1, 2, None)])
+    found = quality.check_primary_keys({"bills": bills})
+    assert {(r.rule, r.bad_value, r.row_count) for r in found.collect()} == {("duplicate_key", "1", 2), ("null_key", None, 1)}
+    assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
