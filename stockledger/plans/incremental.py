@@ -79,10 +79,10 @@ def _new_rows(spark: SparkSession, store: str, lines: DataFrame, adjustments: Da
                          F.col("drink_id").alias("of_id"), "quantity", F.col(batch_col).alias("batch_id"))
             .union(adjustments.select(F.lit(_ADJUSTMENT), "adjustment_id", "product_id", "quantity_change", batch_col)))
     # The list of batches is short, while one batch may hold most rows: a shuffle by batch would put them into one task.
-    first = rows.join(F.broadcast(places), "batch_id").groupBy(*_POSTED).agg(F.min("place").alias("place")).alias("new")
-    posted = _merged(spark, store).where(F.col("kind") != _CHANGE).select(*_POSTED).alias("old")
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in _POSTED]
-    return first.join(posted, same, "left_anti")
+    submitted = rows.join(F.broadcast(places), "batch_id").select(*_POSTED, "place")
+    posted = _merged(spark, store).where(F.col("kind") != _CHANGE).select(*_POSTED, F.lit(-1).alias("place"))
+    # Posted rows are found in the same aggregation: a join by these columns would shuffle all rows once more.
+    return submitted.union(posted).groupBy(*_POSTED).agg(F.min("place").alias("place")).where("place >= 0")
 
 
 def _changes(rows: DataFrame, recipes: DataFrame) -> DataFrame:

@@ -115,3 +115,15 @@ def test_repeated_keys_of_a_large_table_are_counted_by_all_tasks(spark, few_rows
     found = quality.check_primary_keys({"bills": bills})
     assert {(r.rule, r.bad_value, r.row_count) for r in found.collect()} == {("duplicate_key", "1", 2), ("null_key", None, 1)}
     assert tasks(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_to_merge_are_shuffled_once(spark, scratch, large_tables):
+    lines = make(spark, "bill_lines", [{"sale_detail_id": i} for i in (1, 2, 2)])
+    adjustments = make(spark, "stock_adjustments", [{"adjustment_id": 1}])
+    recipes = make(spark, "recipes", [{}])
+    assert incremental.merge_stock_batch(spark, scratch, "one", recipes, lines.where("sale_detail_id = 1"), adjustments)
+    again = [df.selectExpr("*", "'two' AS batch_id") for df in (lines, adjustments)]
+    places = spark.createDataFrame([("two", 0)], "batch_id string, place int")
+    found = incremental._new_rows(spark, scratch, *again, places, "batch_id")
+    assert plan(found).count("hashpartitioning") == 1
+    assert [tuple(r) for r in found.collect()] == [("line", 2, None, None, 0)]
