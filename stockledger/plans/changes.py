delete_requested_rows: count references on the rows that were kept

Symptom: Tables that refer to others were read and joined to their deleted ids twice: to count references, and again to write the rows that stay.
Evidence: On the 0.01 GB tables the job read 7,927,777 rows and shuffled 76 MB; both joins of bill_lines took in 1,726,654 rows each.
Fix: Each such table is written without its deleted rows as soon as its requests are settled, and references are counted on the written rows.
Effect: at 1 GB of input CPU 1228 -> 1045 s, shuffle 8.46 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.25 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5080 -> 4116 s, shuffle 50.82 -> 35.07 GB, spill 3.15 -> 3.15 GB, read 25.50 -> 19.04 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1037 -> 1030 s, shuffle 8.35 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.24 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -167,10 +167,16 @@ def delete_requested_rows(spark: SparkSession, data_dir: str, requested: Mapping
     out = output_dir(spark, "delete_requested_rows", out_dir, data_dir)
     names = {name for edge in requests.REFERENCES for name in (edge[0], edge[2])}
     t = tables(spark, data_dir, *sorted(names | set(requested)))
-    outcomes = requests.settle_requests(t, requested, f"{out}/requests")
-    for name, rows in t.items():
-        left = requests.without_deleted(rows, requests.KEYS[name], outcomes[name]) if name in outcomes else rows
-        save(left, f"{out}/{name}")
+    written = set()
+
+    def keep(name: str, found: DataFrame | None) -> DataFrame:
+        left = t[name] if found is None else requests.without_deleted(t[name], requests.KEYS[name], found)
+        written.add(name)
+        return save(left, f"{out}/{name}")
+
+    outcomes = requests.settle_requests(t, requested, f"{out}/requests", keep=keep)
+    for name in t.keys() - written:
+        keep(name, outcomes.get(name))
     if "bills" in outcomes:
         gone = outcomes["bills"].where("kept_refs = 0").select(F.col("id").alias("sale_id"))
         save(t["bills"].distinct().join(gone, "sale_id", "left_semi"), f"{out}/sales_archive")

@@ -8,7 +8,7 @@ taken to go at first, and those that turn out blocked are taken back until nothi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,11 +45,15 @@ def _kept_references(rows: DataFrame, key: str | None, gone: DataFrame | None, e
 
 
 def settle_requests(tables: Mapping[str, DataFrame], requested: Mapping[str, DataFrame], work: str,
-                    keys: Mapping[str, str] = KEYS, references: Sequence[tuple] = REFERENCES) -> dict[str, DataFrame]:
+                    keys: Mapping[str, str] = KEYS, references: Sequence[tuple] = REFERENCES,
+                    keep: Callable[[str, DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """``id, kept_refs`` of every requested id per table; rows without references that stay may be deleted.
 
     ``requested`` has a column ``id`` for each table in question. Rows without a key and unknown or null references
     block nothing but stay themselves. Intermediate results are written under the folder ``work``.
+
+    ``keep`` takes the name and the settled requests of a table, stores the table's rows that stay and returns them as
+    stored. Where no circle prevents that, references are then counted on those, and deleted rows aren't looked up again.
     """
     references = [edge for edge in references if edge[0] in tables and edge[2] in requested]
     order, circle = children_first(list(tables), references)
@@ -62,7 +66,10 @@ def settle_requests(tables: Mapping[str, DataFrame], requested: Mapping[str, Dat
         def references_of(name: str) -> DataFrame:
             edges = [edge for edge in references if edge[0] == name]
             if name not in refs:
-                refs[name] = save(_kept_references(tables[name], keys.get(name), gone.get(name), edges),
+                rows, left_out = tables[name], gone.get(name)
+                if keep and name in requested and not circle:
+                    rows, left_out = keep(name, outcomes[name]), None
+                refs[name] = save(_kept_references(rows, keys.get(name), left_out, edges),
                                   f"{work}/{turn}/references/{name}")
             return refs[name]
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from stockledger.plans import requests
 from stockledger.plans.requests import children_first, settle_requests
 from stockledger.plans.changes import delete_requested_rows
 from stockledger.sources.schemas import SCHEMAS
@@ -63,3 +64,28 @@ def test_tables_and_archive_are_written(spark, scratch):
                                                 ("bill_lines", 12, 0, "deleted")}
     left = {name: [r[0] for r in spark.read.parquet(f"{scratch}/out/{name}").collect()] for name in (*asked, "sales_archive")}
     assert {name: sorted(ids) for name, ids in left.items()} == {"bills": [1, 3], "bill_lines": [11], "sales_archive": [2]}
+
+
+def test_references_are_counted_on_the_rows_that_were_kept(spark, scratch, monkeypatch):
+    tables = {name: make(spark, name, []) for name in SCHEMAS}
+    tables["bills"] = make(spark, "bills", [{"sale_id": i} for i in (1, 2, 3)])
+    # Made up: a line twice, lines of one id that differ, and one without a bill.
+    tables["bill_lines"] = make(spark, "bill_lines", [
+        {"sale_detail_id": i, "sale_id": sale, "quantity": n}
+        for i, sale, n in ((11, 1, 1), (11, 1, 1), (12, 1, 1), (12, 1, 2), (13, 2, 1), (13, 2, 1), (14, None, 1))])
+    write_tables(tables, f"{scratch}/tables")
+    files, count = {}, requests._kept_references
+
+    def counted(rows, key, gone, edges):
+        files[edges[0][0]] = rows.inputFiles()
+        return count(rows, key, gone, edges)
+
+    monkeypatch.setattr(requests, "_kept_references", counted)
+    asked = {"bills": [1, 2, 3, None], "bill_lines": [13, 14, None]}
+    found = delete_requested_rows(spark, f"{scratch}/tables", {
+        name: spark.createDataFrame([(i,) for i in ids], "id long") for name, ids in asked.items()}, f"{scratch}/out")
+    assert set(map(tuple, found.collect())) == {
+        ("bills", 1, 3, "blocked"), ("bills", 2, 0, "deleted"), ("bills", 3, 0, "deleted"),
+        ("bill_lines", 13, 0, "deleted"), ("bill_lines", 14, 0, "deleted")}
+    assert all("/out/bill_lines/" in file for file in files["bill_lines"])
+    assert sorted(r[0] for r in spark.read.parquet(f"{scratch}/out/bill_lines").collect()) == [11, 11, 12, 12]
