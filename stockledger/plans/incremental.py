@@ -112,6 +112,8 @@ def merge_stock_batches(spark: SparkSession, store: str, recipes: DataFrame, lin
     if not todo:
         return []
     places = spark.createDataFrame([(b, i) for i, b in enumerate(todo)], "batch_id string, place int")
+    # Spark would read all rows to join them to the list of batches; this skips files and row groups without a batch of it.
+    lines, adjustments = (rows.where(F.col(batch_col).isin(todo)) for rows in (lines, adjustments))
     staged = f"{store}/staged-{uuid.uuid4().hex[:12]}"
     _new_rows(spark, store, lines, adjustments, places, batch_col).write.parquet(f"{staged}/rows")
     rows = spark.read.parquet(f"{staged}/rows")

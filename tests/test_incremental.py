@@ -116,3 +116,24 @@ def test_line_replayed_in_a_later_batch_posts_once(spark, scratch):
                                            ["d4"]) == ["d4"]
     assert sorted(incremental.read_snapshot(spark, store).collect()) == _expected(products, recipes, lines,
                                                                                   adjustments)
+
+
+def test_rows_of_other_batches_are_left_out_as_files_are_read(spark, scratch, monkeypatch):
+    _, recipes, lines, adjustments = _inputs(spark)
+    # Made up: rows without a batch, and the same rows twice.
+    lines = lines.union(lines.withColumn("batch_id", F.lit(None).cast("string"))).union(lines)
+    plans, new_rows = [], incremental._new_rows
+    for name, rows in (("lines", lines), ("adjustments", adjustments)):
+        rows.write.parquet(f"{scratch}/{name}")
+
+    def planned(*args):
+        found = new_rows(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(incremental, "_new_rows", planned)
+    assert incremental.merge_stock_batches(spark, f"{scratch}/snap", recipes, spark.read.parquet(f"{scratch}/lines"),
+                                           spark.read.parquet(f"{scratch}/adjustments"), ["d3", "d1"]) == ["d3", "d1"]
+    assert plans[0].count("In(batch_id, [d1,d3])") == 2
+    posted = incremental._merged(spark, f"{scratch}/snap").where("kind <> 'change'").select("kind", "id").collect()
+    assert sorted(map(tuple, posted)) == [("adjustment", 1), ("adjustment", 2), ("adjustment", 3), ("line", 1), ("line", 3)]
